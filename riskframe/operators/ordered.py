@@ -93,7 +93,10 @@ def exact_quantiles(rows: DataFrame, keys, value: str, levels, weight: str | Non
 
 
 def _rank_value(pref: DataFrame, targets: DataFrame, keys, rank_col: str, value: str, alias: str) -> DataFrame:
-    t = targets.select(*keys, "level", F.col(rank_col).alias("_k"))
-    cond = [pref[k] == t[k] for k in keys] + [pref["_start"] <= t["_k"], t["_k"] < pref["cum__cnt"]]
-    joined = pref.join(F.broadcast(t), cond, "inner")
-    return joined.select(*[t[k] for k in keys], t["level"], pref[value].alias(alias))
+    t = targets.select(*[F.col(k).alias(f"_t_{k}") for k in keys], "level", F.col(rank_col).alias("_k"))
+    p = pref.select(*[F.col(k).alias(f"_p_{k}") for k in keys], F.col(value).alias(alias), "_start", "cum__cnt")
+    cond = [F.col(f"_p_{k}") == F.col(f"_t_{k}") for k in keys] + [
+        F.col("_start") <= F.col("_k"), F.col("_k") < F.col("cum__cnt")]
+    # The targets hold one row per (group, level): small, so broadcast them.
+    joined = p.join(F.broadcast(t), cond, "inner")
+    return joined.select(*[F.col(f"_t_{k}").alias(k) for k in keys], "level", alias)

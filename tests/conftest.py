@@ -6,6 +6,7 @@ no default.
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -51,7 +52,14 @@ def scratch():
     return tempfile.mkdtemp(prefix="riskframe-run-")
 
 
+def _naive_utc(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    return v
+
+
 def _close(a, b, tol):
+    a, b = _naive_utc(a), _naive_utc(b)
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
