@@ -7,6 +7,7 @@ no default.
 from __future__ import annotations
 
 import datetime
+import decimal
 import math
 import os
 import tempfile
@@ -53,6 +54,8 @@ def scratch():
 
 
 def _naive_utc(v):
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if isinstance(v, datetime.datetime) and v.tzinfo is not None:
         return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     return v
@@ -76,7 +79,7 @@ def assert_frames_match(left_rows, right_rows, key, tol=1e-9):
     def index(rows):
         out = {}
         for r in rows:
-            k = tuple(r[c] for c in key)
+            k = tuple(_naive_utc(r[c]) for c in key)
             assert k not in out, f"duplicate key {k}"
             out[k] = r
         return out

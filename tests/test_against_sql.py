@@ -39,3 +39,37 @@ def test_query_matches_sql(spark, folder, module, name, key):
     mod = importlib.import_module(f"riskframe.plans.{module}")
     df = getattr(mod, name)(spark, root)
     check_against_sql(df, root, getattr(mod, name.upper() + "_SQL"), key, tol=1e-8)
+
+
+EVAL_CASES = [
+    ("roc_auc", ["wave"]),
+    ("average_precision", ["wave"]),
+    ("recall_at_specificity", ["spec"]),
+    ("calibration_curve", ["bin"]),
+    ("metric_panel", ["wave"]),
+    ("conformal_coverage", ["alpha"]),
+    ("threshold_for_recall", ["target"]),
+    ("high_risk_class_mix", ["tested", "class"]),
+    ("net_benefit", ["t"]),
+    ("nns_by_band", ["band", "price"]),
+    ("coverage_curve", ["target", "price"]),
+    ("group_metrics", ["attribute", "grp"]),
+    ("disparity_summary", ["attribute"]),
+    ("corrected_fairness", ["attribute", "grp"]),
+    ("group_gain_audit", ["grp"]),
+    ("label_frequency", ["q"]),
+    ("prevalence_sensitivity", ["c"]),
+    ("hidden_positive_weights", ["record_id"]),
+    ("hidden_positive_profile", ["cohort", "variable"]),
+    ("rule_score", ["record_id"]),
+    ("overlap_lift", ["n"]),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,key", EVAL_CASES, ids=[c[0] for c in EVAL_CASES])
+def test_evaluation_matches_sql(spark, folder, name, key):
+    root = os.path.join(data_dir(), folder)
+    mod = importlib.import_module("riskframe.plans.evaluation")
+    df = getattr(mod, name)(spark, root)
+    check_against_sql(df, root, getattr(mod, name.upper() + "_SQL"), key, tol=1e-8)
