@@ -73,3 +73,21 @@ def test_evaluation_matches_sql(spark, folder, name, key):
     mod = importlib.import_module("riskframe.plans.evaluation")
     df = getattr(mod, name)(spark, root)
     check_against_sql(df, root, getattr(mod, name.upper() + "_SQL"), key, tol=1e-8)
+
+
+PAGE_CASES = [
+    ("tabulated_pages_ingest", ["doc_name", "page", "line"]),
+    ("token_quarantine", ["doc_name", "page", "line"]),
+    ("ingest_manifest", ["doc_name"]),
+    ("silver_clean", ["doc_name", "page", "line"]),
+    ("silver_quality_report", ["metric"]),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,key", PAGE_CASES, ids=[c[0] for c in PAGE_CASES])
+def test_pages_match_sql(spark, folder, name, key):
+    root = os.path.join(data_dir(), folder)
+    mod = importlib.import_module("riskframe.plans.pages")
+    df = getattr(mod, name)(spark, root)
+    check_against_sql(df, root, getattr(mod, name.upper() + "_SQL"), key, tol=1e-9)
