@@ -81,24 +81,25 @@ def _in(col: Column, codes) -> Column:
     return F.coalesce(col.isin(list(codes)), F.lit(False))
 
 
-def recode(name: str) -> Column:
-    """The analysis value of ``name`` read from its raw column; invalid codes give null."""
+def recode_sql(name: str) -> str:
+    """SQL text of :func:`recode` (one expression, parsed once on the JVM side)."""
     raw_name, mapping = RECODES[name]
-    raw = F.col(raw_name)
     if name == "bmi":
         # Round half to even on the exact decimal value of bmi_x100 / 100.
-        return F.bround(raw.cast("decimal(12,2)") / F.lit(100), 0).cast("int").alias(name)
+        return f"CAST(bround(CAST({raw_name} AS DECIMAL(12,2)) / 100, 0) AS INT)"
     if mapping is not None:
-        expr = None
-        for code, value in mapping.items():
-            expr = (F.when(raw == code, F.lit(value)) if expr is None
-                    else expr.when(raw == code, F.lit(value)))
-        return expr.otherwise(F.lit(None)).cast("int").alias(name)
+        whens = " ".join(f"WHEN {raw_name} = {code} THEN {value}" for code, value in mapping.items())
+        return f"CAST(CASE {whens} END AS INT)"
     lo, hi = KEEP_RANGES[name]
-    value = raw.cast("int")
+    value = f"CAST({raw_name} AS INT)"
     if name in DAY_COLUMNS:
-        value = F.when(raw == 88, F.lit(0)).otherwise(value)
-    return F.when(value.between(lo, hi), value).otherwise(F.lit(None)).cast("int").alias(name)
+        value = f"CASE WHEN {raw_name} = 88 THEN 0 ELSE CAST({raw_name} AS INT) END"
+    return f"CAST(CASE WHEN ({value}) BETWEEN {lo} AND {hi} THEN ({value}) END AS INT)"
+
+
+def recode(name: str) -> Column:
+    """The analysis value of ``name`` read from its raw column; invalid codes give null."""
+    return F.expr(recode_sql(name)).alias(name)
 
 
 def recoded_columns() -> list[Column]:
@@ -115,10 +116,10 @@ def any_raw_null() -> Column:
 
 def exclusion_step() -> Column:
     """The first failing discard step of a record (0 = a null answer), null if kept."""
-    expr = F.when(any_raw_null(), F.lit(0))
-    for step, (name, codes) in enumerate(DISCARD_RULES, start=1):
-        expr = expr.when(_in(F.col(RECODES[name][0]), codes), F.lit(step))
-    return expr.otherwise(F.lit(None)).cast("int")
+    nulls = " OR ".join(f"{RECODES[n][0]} IS NULL" for n in ANALYSIS_COLUMNS)
+    whens = " ".join(f"WHEN {RECODES[n][0]} IN ({', '.join(str(c) for c in codes)}) THEN {step}"
+                     for step, (n, codes) in enumerate(DISCARD_RULES, start=1))
+    return F.expr(f"CAST(CASE WHEN {nulls} THEN 0 {whens} END AS INT)")
 
 
 def step_names() -> list[tuple[int, str]]:

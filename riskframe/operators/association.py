@@ -36,21 +36,20 @@ def binary_screen(rows: DataFrame, variables, outcome: str = "y", weight: str |
     all weights changes nothing.  OR, interval, V and its class are null when
     a cell is zero.
     """
-    w = F.col(weight).cast("double") if weight else F.lit(1.0)
-    y = F.col(outcome)
+    w = f"CAST({weight} AS DOUBLE)" if weight else "1.0"
+    y = outcome
     aggs = []
+    # Built as SQL text: one JVM call per aggregate instead of dozens.
     for v in variables:
-        x = F.col(v)
-        present = x.isNotNull() & y.isNotNull()
-        wv = F.when(present, w)
+        present = f"({v} IS NOT NULL AND {y} IS NOT NULL)"
         aggs += [
-            F.count(F.when(present, 1)).alias(f"n__{v}"),
-            F.sum(wv).alias(f"sw__{v}"),
-            F.sum(wv * wv).alias(f"sw2__{v}"),
-            F.sum(F.when(present & (x == 1) & (y == 1), w).otherwise(0.0)).alias(f"a__{v}"),
-            F.sum(F.when(present & (x == 1) & (y == 0), w).otherwise(0.0)).alias(f"b__{v}"),
-            F.sum(F.when(present & (x == 0) & (y == 1), w).otherwise(0.0)).alias(f"c__{v}"),
-            F.sum(F.when(present & (x == 0) & (y == 0), w).otherwise(0.0)).alias(f"d__{v}"),
+            F.expr(f"count(CASE WHEN {present} THEN 1 END)").alias(f"n__{v}"),
+            F.expr(f"sum(CASE WHEN {present} THEN {w} END)").alias(f"sw__{v}"),
+            F.expr(f"sum(CASE WHEN {present} THEN {w} * {w} END)").alias(f"sw2__{v}"),
+            F.expr(f"sum(CASE WHEN {present} AND {v} = 1 AND {y} = 1 THEN {w} ELSE 0D END)").alias(f"a__{v}"),
+            F.expr(f"sum(CASE WHEN {present} AND {v} = 1 AND {y} = 0 THEN {w} ELSE 0D END)").alias(f"b__{v}"),
+            F.expr(f"sum(CASE WHEN {present} AND {v} = 0 AND {y} = 1 THEN {w} ELSE 0D END)").alias(f"c__{v}"),
+            F.expr(f"sum(CASE WHEN {present} AND {v} = 0 AND {y} = 0 THEN {w} ELSE 0D END)").alias(f"d__{v}"),
         ]
     wide = rows.agg(*aggs)
     cells = _long(wide, variables, ["n", "sw", "sw2", "a", "b", "c", "d"])
@@ -59,27 +58,18 @@ def binary_screen(rows: DataFrame, variables, outcome: str = "y", weight: str |
 
 def odds_ratio_columns(cells: DataFrame) -> DataFrame:
     """From cells (n, sw, sw2, a, b, c, d) derive the screen's columns."""
-    a, b, c, d = F.col("a"), F.col("b"), F.col("c"), F.col("d")
-    n_eff = F.try_divide(F.col("sw") * F.col("sw"), F.col("sw2"))
-    scale = F.try_divide(n_eff, F.col("sw"))
-    ok = (a > 0) & (b > 0) & (c > 0) & (d > 0)
-    sa, sb, sc, sd = a * scale, b * scale, c * scale, d * scale
-    odds = (a * d) / (b * c)
-    se = F.sqrt(1 / sa + 1 / sb + 1 / sc + 1 / sd)
-    chi2 = (n_eff * F.pow(sa * sd - sb * sc, 2)) / ((sa + sb) * (sc + sd) * (sa + sc) * (sb + sd))
-    v = F.sqrt(chi2 / n_eff)
-    rate_e = F.try_divide(a, a + b)
-    rate_u = F.try_divide(c, c + d)
-    out = cells.select(
-        "variable", F.col("n").cast("bigint").alias("n"), n_eff.alias("n_eff"),
-        F.try_divide(a + b, F.col("sw")).alias("exposed"),
-        rate_e.alias("rate_exposed"), rate_u.alias("rate_unexposed"),
-        F.try_divide(rate_e, rate_u).alias("risk_ratio"),
-        F.when(ok, odds).alias("odds_ratio"),
-        F.when(ok, F.exp(F.log(odds) - Z95 * se)).alias("lo"),
-        F.when(ok, F.exp(F.log(odds) + Z95 * se)).alias("hi"),
-        F.when(ok, v).alias("v"),
-    )
+    scaled = cells.selectExpr("*", "sw * sw / sw2 AS n_eff", "(sw * sw / sw2) / sw AS k",
+                              "a > 0 AND b > 0 AND c > 0 AND d > 0 AS ok")
+    out = scaled.selectExpr(
+        "variable", "CAST(n AS BIGINT) AS n", "n_eff", "try_divide(a + b, sw) AS exposed",
+        "try_divide(a, a + b) AS rate_exposed", "try_divide(c, c + d) AS rate_unexposed",
+        "try_divide(try_divide(a, a + b), try_divide(c, c + d)) AS risk_ratio",
+        "CASE WHEN ok THEN a * d / (b * c) END AS odds_ratio",
+        f"CASE WHEN ok THEN exp(ln(a * d / (b * c)) - {Z95} * sqrt(1 / (a * k) + 1 / (b * k) + 1 / (c * k) + 1 / (d * k))) END AS lo",
+        f"CASE WHEN ok THEN exp(ln(a * d / (b * c)) + {Z95} * sqrt(1 / (a * k) + 1 / (b * k) + 1 / (c * k) + 1 / (d * k))) END AS hi",
+        # V = sqrt(chi2 / n_eff); on the rescaled cells n_eff cancels.
+        "CASE WHEN ok THEN sqrt(pow((a * d - b * c) * k * k, 2)"
+        " / ((a + b) * k * (c + d) * k * (a + c) * k * (b + d) * k)) END AS v")
     return out.withColumn("v_class", size_class(F.col("v")))
 
 

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Settings every analysis relies on.  Constraint propagation is switched off:
+# the recoded tables carry dozens of CASE-derived columns, and inferring
+# constraints over them costs seconds of planning per query while pushing
+# down nothing the explicit filters do not already push.
+ANALYSIS_CONF = {"spark.sql.constraintPropagation.enabled": "false"}
+
 DEFAULT_CONF = {
+    **ANALYSIS_CONF,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -28,6 +35,13 @@ def build_session(master: str | None = None, app_name: str = "riskframe", conf:
     return builder.getOrCreate()
 
 
+def prepare(spark: SparkSession) -> None:
+    """Apply :data:`ANALYSIS_CONF` to a session (idempotent)."""
+    for key, value in ANALYSIS_CONF.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from riskframe.session import prepare
+
 _S = T.ShortType()
 _I = T.IntegerType()
 _L = T.LongType()
@@ -85,6 +87,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table of ``root`` (a folder of ``<name>.parquet``) with its declared schema."""
+    prepare(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
