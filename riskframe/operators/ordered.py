@@ -183,3 +183,11 @@ def first_crossing(rows: DataFrame, score: str, tiebreak: str, measure: str, sum
     at = cand.join(picked, "cut_id").filter(F.col("_tb") == F.col("_pick"))
     return at.select("cut_id", "target", F.col("_g").alias("score_at"), F.col("_tb").alias("tiebreak_at"),
                      *[(F.col(f"_before_{c}") + F.col(f"_in_{c}")).alias(f"cum_{c}") for c in cols])
+
+
+def exact_ranks_by(rows: DataFrame, order: Column, name: str = "rank") -> DataFrame:
+    """Rows with their 0-based rank by ``order`` (values assumed distinct), from bucketed prefix counts."""
+    keyed = rows.withColumn("_ord", order)
+    dist = collapse(keyed, [], "_ord", {"_c": F.count(F.lit(1))})
+    pref = prefix_sums(dist, [], "_ord", ["_c"])
+    return keyed.join(pref.select("_ord", (F.col("cum__c") - 1).alias(name)), "_ord").drop("_ord")
