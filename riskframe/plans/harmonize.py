@@ -75,34 +75,6 @@ def align_waves(frames: dict, equivalences: dict, wave_col: str = "wave") -> Dat
     return out
 
 
-# Each survey year of the home survey under its own column names; the later
-# years use the common names, the first year its legacy ones.
-LEGACY_NAMES = {"diabetes_code": "diabetes_answer", "bp_code": "high_bp_answer", "bmi_x100": "bmi_hundredths"}
-
-
-def align_home_waves(spark: SparkSession, root: str) -> DataFrame:
-    """Stack the home survey's waves on common variables through the declared equivalence map.
-
-    The earliest wave is read under its legacy names (as it was delivered in
-    that year's layout) and renamed back through the map; later waves carry
-    the common names.
-    """
-    cur = common.current(spark, root).select("record_id", "wave", "diabetes_code", "bp_code", "bmi_x100",
-                                             "final_weight")
-    waves = [r["wave"] for r in cur.select("wave").distinct().collect()]
-    first = min(waves)
-    frames, maps = {}, {}
-    for wv in waves:
-        part = cur.filter(F.col("wave") == wv).drop("wave")
-        if wv == first:
-            part = part.withColumnsRenamed(LEGACY_NAMES)
-            maps[wv] = {**{v: k for k, v in LEGACY_NAMES.items()}, "record_id": "record_id", "final_weight": "final_weight"}
-        else:
-            maps[wv] = {c: c for c in part.columns}
-        frames[wv] = part
-    return align_waves(frames, maps)
-
-
 HARMONIZE_ABROAD_SQL = f"""
 WITH {CURRENT_CTE},
 home AS (
