@@ -229,3 +229,51 @@ def recalibrate(spark: SparkSession, root: str, wave: int = 2016) -> DataFrame:
     means = versions.groupBy("version").agg(F.avg("p").alias("mean_risk"), F.avg("y").alias("observed"))
     return means.join(e, "version").select("version", "mean_risk", "observed", "ece",
                                            F.lit(a).alias("a"), F.lit(b).alias("b"))
+
+
+def _uniform(tag: str):
+    """A uniform draw in (0, 1) from a hash of the record id (independent of partitioning)."""
+    return (F.abs(F.xxhash64(F.col("record_id"), F.lit(tag))) % 1_000_000_000 + 0.5) / 1e9
+
+
+def refute_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Stress tests of the confounder-adjusted activity effect.
+
+    'placebo' replaces activity by a random draw with the same share (pass:
+    OR within 0.03 of 1); 'noise' adds a standard normal covariate (pass: OR
+    within 2% of the adjusted OR); 'half' refits on a random half (pass:
+    within 10%).  Draws are hashes of the record id.
+    """
+    terms = ADJUSTMENT_SETS["confounders"]
+    rows = _complete(causal_rows(spark, root), terms).select("record_id", "y", "w", *terms)
+    share = rows.agg(F.avg("active")).first()[0]
+    z = F.sqrt(-2 * F.log(_uniform("noise-a"))) * F.cos(2 * 3.141592653589793 * _uniform("noise-b"))
+    variants = {
+        "adjusted": rows,
+        "placebo": rows.withColumn("active", (_uniform("placebo") < F.lit(share)).cast("int")),
+        "noise": rows.withColumn("noise", z),
+        "half": rows.filter(_uniform("half") < 0.5),
+    }
+    all_terms = [*terms, "noise"]
+    stacked = None
+    for name, df in variants.items():
+        part = df.select(F.lit(name).alias("test"), "y", "w",
+                         *[(F.col(t) if t in df.columns else F.lit(0.0)).cast("double").alias(t) for t in all_terms])
+        stacked = part if stacked is None else stacked.unionByName(part)
+    by_key = {k: terms + (["noise"] if k == "noise" else []) for k in variants}
+    fits = _fit(stacked, all_terms, key="test", weight_scale="mean1", terms_by_key=by_key)
+    ref = {x["term"]: x for x in fits["adjusted"].rows()}["active"]["or"]
+    out = []
+    for name in variants:
+        r = {x["term"]: x for x in fits[name].rows()}["active"]
+        if name == "placebo":
+            ok = abs(r["or"] - 1) <= 0.03
+        elif name == "noise":
+            ok = abs(r["or"] / ref - 1) <= 0.02
+        elif name == "half":
+            ok = abs(r["or"] / ref - 1) <= 0.10
+        else:
+            ok = True
+        out.append((name, r["n"], r["or"], r["lo"], r["hi"], ref, ok))
+    return spark.createDataFrame(out, "test string, n bigint, `or` double, lo double, hi double, "
+                                      "adjusted_or double, passed boolean")

@@ -63,7 +63,8 @@ def test_evalue_formula(spark, sf001):
 
 
 @pytest.mark.parametrize("name", ["nested_models", "proportional_odds_check", "class_contrasts",
-                                  "population_or_compare", "adjusted_effects", "calibration_slope", "recalibrate"])
+                                  "population_or_compare", "adjusted_effects", "calibration_slope", "recalibrate",
+                                  "refute_effect"])
 def test_regression_queries_run(spark, sf001, name):
     rows = getattr(regression, name)(spark, sf001).collect()
     assert rows
