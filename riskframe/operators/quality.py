@@ -21,7 +21,7 @@ def in_domain(col: Column, lo: float, hi: float, whole: bool = True) -> Column:
 
 
 def domain_split(rows: DataFrame, domains: dict) -> DataFrame:
-    """Add ``violations`` (the columns out of their domain, in contract order) and ``valid``."""
+    """Add ``violations`` (the columns out of their domain, in column order) and ``valid``."""
     checks = [F.when(~in_domain(F.col(c), lo, hi), F.lit(c)) for c, (lo, hi) in domains.items()]
     return rows.withColumn("violations", F.array_compact(F.array(*checks))) \
         .withColumn("valid", F.size("violations") == 0)

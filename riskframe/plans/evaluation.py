@@ -275,7 +275,7 @@ def overlap_lift(spark: SparkSession, root: str, c: float = 0.7) -> DataFrame:
     return agg.select("n", "n_a", "n_b", "both", expected.alias("expected"), (F.col("both") / expected).alias("lift"))
 
 
-# ---- reference SQL -------------------------------------------------------------
+# ---- the same results stated in SQL -------------------------------------------------------------
 
 _HIST = f"""
 WITH {CURRENT_CTE}, {SCORED_CTE},

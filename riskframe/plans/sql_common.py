@@ -1,4 +1,4 @@
-"""SQL building blocks (DuckDB dialect) shared by the reference SQL of the analyses.
+"""SQL building blocks (DuckDB dialect) shared by the SQL statements of the analyses.
 
 These state, independently of the Spark code, what the recoded and current
 tables are.  Tests run each analysis's SQL over the same Parquet tables and
