@@ -1,4 +1,4 @@
-"""Each analysis with reference SQL must return the same rows as DuckDB over the same tables."""
+"""Each analysis that has an SQL statement of its result must return the same rows as DuckDB over the same tables."""
 
 import importlib
 import os
