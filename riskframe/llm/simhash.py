@@ -138,7 +138,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
     ``doc_id`` are all null has a null ``component_id``; repeated rows give
     repeated results; an empty table gives an empty result.
     """
-    rows = saved(docs.select("doc_id", fingerprint_column(F.col("text"), shingle).alias("fp")))
+    return _grouped(docs, shingle, radius).drop("text_hash")
+
+
+def _grouped(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
+    rows = saved(docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                             fingerprint_column(F.col("text"), shingle).alias("fp")))
     prints = rows.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     roots = components(fingerprint_links(prints.select("fp"), radius))
     rooted = prints.join(roots, prints.fp == roots.node, "left").select(
@@ -146,18 +151,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = rooted.join(named, "root").select("fp", "component_id")
     return rows.join(groups, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "text_hash")
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     """The document with the smallest ``doc_id`` of each near-duplicate group, all columns kept.
 
-    Rows that repeat both ``doc_id`` and ``text`` count as one document.
+    Rows that repeat both ``doc_id`` and ``text`` count as one document.  A
+    document without ``doc_id`` stays only if none of its group has one.
     """
-    kept = (near_duplicates(docs, shingle, radius).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .select(F.col("doc_id").alias("kept_id")).distinct())
-    return (docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
-            .dropDuplicates(["doc_id", "text"]))
+    kept = (_grouped(docs, shingle, radius).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+            .select(F.col("doc_id").alias("kept_id"), "text_hash").distinct())
+    same = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (F.xxhash64(docs["text"]) == kept["text_hash"])
+    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def near_duplicate_documents(spark: SparkSession, table_dir: str) -> DataFrame:
