@@ -30,3 +30,14 @@ def saved(df: DataFrame) -> DataFrame:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, also inside lambda functions."""
     return F.transform(F.array(value), body).getItem(0)
+
+
+def words(text: Column) -> Column:
+    """The words of a text, split at ASCII white space; none for a null text."""
+    spaced = F.translate(F.coalesce(text, F.lit("")), "\t\n\x0b\f\r", "     ")
+    return F.array_remove(F.split(spaced, " "), "")
+
+
+def broadcast_if_small(df: DataFrame, rows: int = 100_000) -> DataFrame:
+    """Mark a narrow table for broadcasting once its row count is known to be at most ``rows``."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
