@@ -3,7 +3,8 @@
 Two lines within k edits keep at least one of k + 1 segments whole.  Each line
 is therefore indexed by its length and its segments, and probes the segments
 that a line of its own length or a little shorter could have, only at starts
-that k edits allow.  Lines that meet are compared by a bit-parallel edit
+that k edits allow.  Lines that meet, and that also agree outside one stretch,
+are compared by a bit-parallel edit
 distance that follows only the 2k + 1 diagonals within reach.
 """
 
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.common import broadcast_if_small, let, read_table, saved
 
+STRETCHES = 16
+
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
     """Whether two strings are at most ``edits`` insertions, deletions or substitutions apart.
@@ -77,6 +80,23 @@ def segment_keys(line: Column, edits: int) -> tuple[Column, Column]:
     return F.array(*own), F.array(*probed)
 
 
+def surrounding_keys(edits: int) -> Column:
+    """Keys that tell apart lines which share a segment, over the columns ``line``, ``key`` and ``own``.
+
+    All edits between two lines lie in some stretch of the line.  A key covers
+    the shared segment and everything before and after one stretch, so only
+    lines that differ nowhere else still meet, however many share the segment.
+    """
+    def around(gap: int) -> Column:
+        length = F.length("line") - gap  # of the indexed line
+        stretches = [(i, j) for i in range(STRETCHES) for j in range(i, STRETCHES if edits > 1 else i + 1)]
+        return F.array(*[F.xxhash64(
+            "key", length, F.lit(i), F.lit(j), F.call_function("left", F.col("line"), F.floor(length * i / STRETCHES).cast("int")),
+            F.call_function("right", F.col("line"), (length - F.floor(length * (j + 1) / STRETCHES)).cast("int"))) for i, j in stretches])
+
+    return F.when(F.col("own"), around(0)).otherwise(F.concat(*[around(gap) for gap in range(edits + 1)]))
+
+
 def _similar(lines: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
     """Ids of the lines that have an earlier line within ``edits`` edits.
 
@@ -88,14 +108,14 @@ def _similar(lines: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
     shared = (keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.bool_or("own").alias("indexed"))
               .where("low != high and indexed").select("key"))
     met = saved(keys.join(broadcast_if_small(saved(shared)), "key"))
-    indexed = met.where("own").select("key", F.col("id").alias("b"))
-    pairs = saved(met.join(indexed, "key").where("id != b")
-                  .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct())
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    places = saved(lines.join(broadcast_if_small(saved(ids)), "id").select("id", "at"))
+    places = saved(lines.join(broadcast_if_small(saved(met.select("id").distinct())), "id").select("id", "at"))
     text = F.get(F.split(docs["text"], "\n"), F.col("at.pos"))
     same = docs["doc_id"].eqNullSafe(F.col("at.doc_id")) & (F.xxhash64(docs["text"]) == F.col("at.text_hash"))
     texts = saved(docs.join(broadcast_if_small(places), same).select("id", "at", text.alias("line")).dropDuplicates(["id"]))
+    fine = saved(met.join(texts, "id").select("id", "own", F.explode(surrounding_keys(edits)).alias("key")))
+    indexed = fine.where("own").select("key", F.col("id").alias("b"))
+    pairs = (fine.join(indexed, "key").where("id != b")
+             .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct())
     left, right = (texts.select(*[F.col(c).alias(f"{c}_{side}") for c in texts.columns]) for side in "ab")
     return (pairs.join(left, F.col("a") == F.col("id_a")).join(right, F.col("b") == F.col("id_b"))
             .where(within_edits(F.col("line_a"), F.col("line_b"), edits))
