@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -27,7 +29,8 @@ SPACE = 0x2581  # the mark that stands for a space inside pieces
 # No piece holds a space mark after another character, so texts fall apart
 # into these units without losing any way of cutting them.
 UNIT = re.compile(r" *[^ ]+| +")
-CHARS_AT_ONCE = 8_000_000
+CHARS_AT_ONCE = 2_000_000
+UNIT_CHARS_AT_ONCE = 200_000
 CHAR_BITS = 21
 
 
@@ -37,9 +40,9 @@ class Pieces:
 
     ``arcs`` holds the sorted steps of a prefix tree, each node and character
     packed in one number, and ``to`` the nodes they lead to; ``roots`` holds the
-    first steps once more, by character, and ``inner`` tells which nodes
-    lead on.  ``piece_at`` is
-    the piece that ends at a node or -1, ``weight`` its log weight.
+    first steps once more, by character, and ``inner`` tells which nodes lead
+    on.  ``piece_at`` is the piece that ends at a node or -1, ``weight`` its log
+    weight, and ``spelled`` what each piece stands for.
     """
 
     arcs: np.ndarray
@@ -101,6 +104,13 @@ def decode(ids, pieces: Pieces) -> str:
     return b"".join([pieces.spelled[i] for i in ids])[1:].decode()
 
 
+def restores(ids: pa.ListArray, texts: list[str], pieces: Pieces) -> list[bool]:
+    """Whether decoding gives back each text; :func:`decode` for many texts at once."""
+    spelled = pa.array(pieces.spelled, pa.binary()).take(ids.values)
+    decoded = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, spelled), b"")
+    return [d.as_py() == b" " + t.encode() for d, t in zip(decoded, texts)]
+
+
 def _spelled_bytes(piece: np.ndarray) -> np.ndarray:
     """How many pieces an edge stands for: one, or the bytes of the character -piece - 1."""
     return np.where(piece >= 0, 1, 1 + (-piece > 0x80) + (-piece > 0x800) + (-piece > 0x10000))
@@ -168,6 +178,18 @@ def _lattice(units: list[str], pieces: Pieces):
     return ends, start, piece, end + run
 
 
+def _lattices(units: list[str], pieces: Pieces):
+    """:func:`_lattice` in slices, which bounds the memory for its working arrays."""
+    slices = np.cumsum(np.fromiter(map(len, units), np.int64, len(units))) // UNIT_CHARS_AT_ONCE
+    bounds = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(units)]
+    found, nodes = [], 0
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        ends, start, piece, keys = _lattice(units[a:b], pieces)
+        found.append((ends + np.int32(nodes), start + np.int32(nodes), piece, keys + nodes))
+        nodes += int(ends[-1]) + 1
+    return map(np.concatenate, zip(*found))
+
+
 def _uniform(seed: np.ndarray, step: int) -> np.ndarray:
     """Numbers in [0, 1) that mix a 64-bit seed with a step."""
     x = seed + np.uint64((step + 1) * 0x9E3779B97F4A7C15 & (1 << 64) - 1)
@@ -176,13 +198,18 @@ def _uniform(seed: np.ndarray, step: int) -> np.ndarray:
     return ((x ^ x >> np.uint64(31)) >> np.uint64(34)).astype(float) / (1 << 30)
 
 
-def sample_pieces(texts: list[str], seeds: np.ndarray, pieces: Pieces) -> list[np.ndarray]:
-    """Draw one encoding of each text; ``seeds`` are 64-bit row keys."""
+def _coded_units(texts: list[str]) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """Units per text, and all units in order as codes into the distinct ones."""
     units = [UNIT.findall(" " + t) for t in texts]
-    counts = np.fromiter(map(len, units), np.int64, len(units))
-    coded = pa.array([u for row in units for u in row], pa.string()).dictionary_encode()
+    return (np.fromiter(map(len, units), np.int64, len(units)),
+            pa.array(chain.from_iterable(units), pa.string()).dictionary_encode())
+
+
+def sample_pieces(texts: list[str], seeds: np.ndarray, pieces: Pieces) -> pa.ListArray:
+    """Draw one encoding of each text; ``seeds`` are 64-bit row keys."""
+    counts, coded = _coded_units(texts)
     which = coded.indices.to_numpy()
-    ends, start, piece, keys = _lattice(coded.dictionary.to_pylist(), pieces)
+    ends, start, piece, keys = _lattices(coded.dictionary.to_pylist(), pieces)
     begins = np.concatenate(([0], ends[:-1] + 1))
     place = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts)
     seed = np.repeat(seeds.astype(np.uint64), counts) + place.astype(np.uint64) * np.uint64(0xD1342543DE82EF95)
@@ -208,24 +235,8 @@ def sample_pieces(texts: list[str], seeds: np.ndarray, pieces: Pieces) -> list[n
         for at, char in zip(last[live[~plain]], -p[~plain] - 1):
             spelled = pieces.byte_ids[list(chr(char).encode())]
             out[at:at + len(spelled)] = spelled
-    return np.split(out, np.add.reduceat(length, np.cumsum(counts) - counts).cumsum()[:-1])
-
-
-def encoded(text: Column, seed: Column, pieces: Pieces) -> Column:
-    """Struct of ``ids``, a sampled encoding, and ``restored``, whether decoding gives the text back."""
-    @F.pandas_udf("ids array<int>, restored boolean")
-    def encode(texts: pd.Series, seeds: pd.Series) -> pd.DataFrame:
-        texts, seeds = texts.tolist(), seeds.to_numpy(np.int64).view(np.uint64)
-        ids: list[np.ndarray] = []
-        first, chars = 0, 0
-        for i, t in enumerate(texts):
-            chars += len(t)
-            if chars >= CHARS_AT_ONCE or i == len(texts) - 1:
-                ids += sample_pieces(texts[first:i + 1], seeds[first:i + 1], pieces)
-                first, chars = i + 1, 0
-        return pd.DataFrame({"ids": ids, "restored": [decode(x, pieces) == t for x, t in zip(ids, texts)]})
-
-    return encode(F.coalesce(text, F.lit("")), seed)
+    ends = np.concatenate(([0], np.add.reduceat(length, np.cumsum(counts) - counts).cumsum()))
+    return pa.ListArray.from_arrays(ends.astype(np.int32), out)
 
 
 def encode_documents(docs: DataFrame, pieces: Pieces, seed: int = 5) -> DataFrame:
@@ -237,9 +248,21 @@ def encode_documents(docs: DataFrame, pieces: Pieces, seed: int = 5) -> DataFram
     Rows with the same ``doc_id`` and text get the same pieces.  Other columns
     are ignored; an empty table gives an empty result.
     """
-    key = F.xxhash64(F.lit(seed), "doc_id")
-    return (docs.select("doc_id", encoded(F.col("text"), key, pieces).alias("e"))
-            .select("doc_id", "e.ids", F.size("e.ids").alias("n_pieces"), "e.restored"))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slices = np.cumsum(pc.utf8_length(batch["text"]).to_numpy()) // CHARS_AT_ONCE
+            bounds = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(slices)]
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                part = batch.slice(a, b - a)
+                if len(part):
+                    texts = part["text"].to_pylist()
+                    ids = sample_pieces(texts, part["key"].to_numpy(), pieces)
+                    yield pa.RecordBatch.from_arrays([part["doc_id"], ids, pa.array(restores(ids, texts, pieces))],
+                                                     ["doc_id", "ids", "restored"])
+
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.xxhash64(F.lit(seed), "doc_id").alias("key"))
+    encoded = rows.mapInArrow(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, restored boolean")
+    return encoded.select("doc_id", "ids", F.size("ids").alias("n_pieces"), "restored")
 
 
 def piece_documents(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -19,8 +19,8 @@ def test_round_trip_also_by_the_library(pieces):
     model = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
     for seed in range(20):
         drawn = sample_pieces(TEXTS, np.arange(len(TEXTS)) + 100 * seed, pieces)
-        assert [decode(x, pieces) for x in drawn] == TEXTS
-        assert model.decode(drawn[0].tolist()) == TEXTS[0]
+        assert [decode(x, pieces) for x in drawn.to_pylist()] == TEXTS
+        assert model.decode(drawn[0].as_py()) == TEXTS[0]
 
 
 def test_draws_follow_the_lattice_weights(pieces):
@@ -37,7 +37,7 @@ def test_draws_follow_the_lattice_weights(pieces):
     known = ways(" there")
     total = sum(np.exp(w) for w in known.values())
     n = 20_000
-    seen = Counter(tuple(x.tolist()) for x in sample_pieces(["there"] * n, np.arange(n) * 7919, pieces))
+    seen = Counter(tuple(x) for x in sample_pieces(["there"] * n, np.arange(n) * 7919, pieces).to_pylist())
     assert set(seen) <= set(known) and len(seen) > 3
     for way, weight in known.items():
         p = np.exp(weight) / total
