@@ -64,7 +64,8 @@ def _plan(rows: DataFrame, weights: tuple[int, ...], share: float, most: int) ->
     reached, so no task orders a whole source.
     """
     sizes = rows.groupBy("source").agg(F.sum("_size").alias("source_size"))
-    per_copy = F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0))
+    # rounded, so that a target of whole copies leaves no sliver of a sample
+    per_copy = F.round(F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0)), 9)
     plan = (source_targets(sizes, weights, share, most)
             .withColumn("whole", F.floor(per_copy)).withColumn("inclusion", per_copy - F.col("whole"))
             .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size")))

@@ -53,8 +53,8 @@ def measured(text: Column) -> Column:
 
 def fit_quality(labelled: DataFrame, max_rows: int = 20_000) -> ShapeModel:
     """Fit on ``text`` and the 0/1 column ``label``; at most ``max_rows`` rows, in hash order of the text."""
-    rows = (labelled.dropna(subset=["label"]).orderBy(F.xxhash64("text"), "text").limit(max_rows)
-            .select("label", measured(F.col("text")).alias("x")).toPandas())
+    rows = (labelled.dropna(subset=["label"]).select("label", F.xxhash64("text").alias("h"), measured(F.col("text")).alias("x"))
+            .orderBy("h", "label").limit(max_rows).toPandas())
     if rows.empty:
         return ShapeModel(STATISTICS, [np.array([])] * len(STATISTICS))
     x = np.array([[np.nan if v is None else v for v in row] for row in rows["x"]], float)
