@@ -12,14 +12,14 @@ are all read from that prefix table.
 
 from __future__ import annotations
 
-import math
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Target number of distinct values per bucket window.
-BUCKET_ROWS = 1_000_000
-MAX_BUCKETS = 4096
+# Range buckets per shuffle partition of the session, so buckets follow the
+# partition count that the session is sized with.
+BUCKETS_PER_PARTITION = 4
 
 
 def _keys(keys) -> list[str]:
@@ -56,33 +56,37 @@ def prefix_sums(distinct: DataFrame, keys, order: str, value_cols, descending: b
     """Add ``cum_<col>`` (inclusive running sums over ``order``) per key group.
 
     ``distinct`` must hold one row per (keys, order value), e.g. from
-    :func:`collapse`.  ``buckets`` fixes the number of range buckets; by
-    default it follows the largest group's distinct count.
+    :func:`collapse`; ``order`` is numeric.  ``buckets`` sets the least number
+    of range buckets per group; by default it follows the session's shuffle
+    partitions.  Nothing runs while the plan is built.
     """
     keys = _keys(keys)
     value_cols = list(value_cols)
     ordering = F.col(order).desc() if descending else F.col(order).asc()
     if buckets is None:
-        largest = distinct.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-        buckets = int(min(MAX_BUCKETS, max(1, math.ceil(largest / BUCKET_ROWS))))
-    if buckets <= 1:
-        window = Window.partitionBy(*keys).orderBy(ordering).rowsBetween(Window.unboundedPreceding, 0)
-        return distinct.select("*", *[F.sum(c).over(window).alias(f"cum_{c}") for c in value_cols])
-
-    levels = [i / buckets for i in range(1, buckets)]
-    edges = distinct.groupBy(*keys).agg(
-        F.percentile_approx(order, levels, 10_000).alias("_edges"))
-    cmp = (lambda e: e > F.col(order)) if descending else (lambda e: e < F.col(order))
+        buckets = BUCKETS_PER_PARTITION * int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A value's bucket is the number of edges below it: first among every
+    # side-th edge, then among the side - 1 edges that follow.
+    side = isqrt(max(buckets, 4) - 1) + 1
+    levels = [i / side ** 2 for i in range(1, side ** 2)]
+    edges = distinct.groupBy(*keys).agg(F.percentile_approx(order, levels, 10 * side ** 2).alias("_edges"))
+
+    def below(edge: Column) -> Column:
+        return edge < F.col(order)
+
+    coarse = F.size(F.filter(F.filter("_edges", lambda e, i: i % side == side - 1), below))
+    fine = F.size(F.filter(F.slice("_edges", F.col("_coarse") * side + 1, F.lit(side - 1)), below))
     # Edges hold one row per key group: a small table, broadcast to the scan.
-    tagged = join_on(distinct, edges, keys, "inner", broadcast=True)
-    tagged = tagged.withColumn("_bucket", F.size(F.filter("_edges", cmp))).drop("_edges")
+    tagged = join_on(distinct, edges, keys, "inner", broadcast=True).withColumn("_coarse", coarse)
+    tagged = tagged.withColumn("_bucket", F.coalesce(F.col("_coarse") * side + fine, F.lit(0))).drop("_edges", "_coarse")
     inner = Window.partitionBy(*keys, "_bucket").orderBy(ordering).rowsBetween(Window.unboundedPreceding, 0)
     local = tagged.select("*", *[F.sum(c).over(inner).alias(f"_in_{c}") for c in value_cols])
     totals = tagged.groupBy(*keys, "_bucket").agg(*[F.sum(c).alias(f"_tot_{c}") for c in value_cols])
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    first = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
+    before = Window.partitionBy(*keys).orderBy(first).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_bucket", *[
         F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in value_cols])
-    out = join_on(local, offsets, [*keys, "_bucket"], "inner", broadcast=True)
+    out = join_on(local, offsets, [*keys, "_bucket"], "inner")
     return out.select(*[F.col(c) for c in distinct.columns],
                       *[(F.col(f"_in_{c}") + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in value_cols])
 

@@ -271,7 +271,7 @@ def overlap_lift(spark: SparkSession, root: str, c: float = 0.7) -> DataFrame:
     ta, tb = F.col("a") >= F.col("_qa"), F.col("b") >= F.col("_qb")
     agg = j.agg(F.count(F.lit(1)).alias("n"), F.count_if(ta).alias("n_a"), F.count_if(tb).alias("n_b"),
                 F.count_if(ta & tb).alias("both"))
-    expected = F.greatest(F.col("n_a") * F.col("n_b") / F.col("n"), F.lit(1.0))
+    expected = F.greatest(F.col("n_a").cast("double") * F.col("n_b") / F.col("n"), F.lit(1.0))
     return agg.select("n", "n_a", "n_b", "both", expected.alias("expected"), (F.col("both") / expected).alias("lift"))
 
 
