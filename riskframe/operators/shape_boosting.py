@@ -112,9 +112,9 @@ def _quadrants(g: np.ndarray, h: np.ndarray) -> tuple[float, np.ndarray]:
 
 
 def fit_shapes(x: np.ndarray, y: np.ndarray, names: list[str], weights: np.ndarray | None = None, bins: int = 32,
-               pairs: int = 6, leaves: int = 4, rate: float = 0.1, patience: int = 20,
+               pairs: int | list[tuple[int, int]] = 6, leaves: int = 4, rate: float = 0.1, patience: int = 20,
                directions: dict[str, int] | None = None) -> ShapeModel:
-    """Fit main effects, then the ``pairs`` strongest pair terms on what they leave over.
+    """Fit main effects, then the ``pairs`` strongest pair terms, or the given ones, on what they leave over.
 
     Every sixth row is held back to stop each of the two steps when its loss
     has not improved for ``patience`` turns.  ``directions`` holds 1 or -1 for
@@ -168,13 +168,14 @@ def fit_shapes(x: np.ndarray, y: np.ndarray, names: list[str], weights: np.ndarr
     def shaped(f, values):
         return values.reshape([len(model.cuts[i]) + 2 for i in f])
 
+    given = pairs if isinstance(pairs, list) else []
     free = [i for i, n in enumerate(names) if n not in directions and len(model.cuts[i])]
     found = []
-    for f in combinations(free, 2) if pairs else ():
+    for f in combinations(free, 2) if pairs and not given else ():
         size = int(np.prod([len(model.cuts[i]) + 2 for i in f]))
         g, h = sums(model._cells(grid, f), size)
         found.append((_quadrants(shaped(f, g), shaped(f, h))[0], f))
-    chosen = sorted(f for _, f in sorted(found, reverse=True)[:pairs])
+    chosen = given or sorted(f for _, f in sorted(found, reverse=True)[:pairs or 0])
     if chosen:
         boost(chosen, lambda f, g, h: _quadrants(shaped(f, g), shaped(f, h))[1].ravel())
     return model

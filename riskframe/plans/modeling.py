@@ -23,7 +23,7 @@ BLOCKS = {
     "demographic": ["sex_code", "age_band", "education_code", "income_code", "race_code"],
 }
 WIDE_FEATURES = [f for fs in BLOCKS.values() for f in fs]
-SETTINGS = BoostSettings(max_iter=30, step=0.06, max_depth=5, min_leaf=50)
+SETTINGS = BoostSettings()
 
 
 def _short(name: str) -> str:
@@ -66,8 +66,7 @@ def propensity_correction(spark: SparkSession, root: str, c_mean: float = 0.7) -
     scored = rows.withColumn("e", 1 / (1 + F.exp(-eta)))
     m = scored.agg((F.sum(F.col("p_s") * F.col("e")) / F.sum("p_s")).alias("m")).first()["m"]
     c_x = F.least(F.greatest(F.col("e") * F.lit(c_mean / m), F.lit(0.5)), F.lit(0.95))
-    return scored.select("record_id", c_x.alias("c_x")).join(rows.select("record_id", "p_s"), "record_id") \
-        .select("record_id", "c_x", F.least(F.col("p_s") / F.col("c_x"), F.lit(1.0)).alias("p_y"))
+    return scored.withColumn("c_x", c_x).select("record_id", "c_x", F.least(F.col("p_s") / F.col("c_x"), F.lit(1.0)).alias("p_y"))
 
 
 # ---- drift between waves -----------------------------------------------------
@@ -170,94 +169,3 @@ def permutation_importance(spark: SparkSession, root: str, repeats: int = 3, top
            for i, r in enumerate(ranked)]
     return spark.createDataFrame(out, "feature string, block string, mean_drop double, sd_drop double, rank int")
 
-
-
-# ---- model ladder ------------------------------------------------------------
-
-LADDER_BLOCKS = {
-    "all": FEATURE_COLUMNS,
-    "no_access": [f for f in FEATURE_COLUMNS if f not in ("chol_check", "insured", "cost_barrier")],
-}
-RULE_FEATURES = ["age_band", "bmi", "bp"]
-
-
-def _standardized(train: DataFrame, features: list[str]) -> list:
-    stats = train.agg(*[F.avg(f).alias(f"m_{f}") for f in features],
-                      *[F.stddev_samp(f).alias(f"s_{f}") for f in features]).first()
-    return [((F.col(f) - F.lit(stats[f"m_{f}"])) / F.lit(stats[f"s_{f}"] or 1.0)).alias(f) for f in features]
-
-
-def _spline_basis(train: DataFrame, features: list[str], knots: int = 5) -> list:
-    """Cubic B-spline basis with ``knots`` uniform knots over each feature's training range."""
-    stats = train.agg(*[F.min(f).alias(f"lo_{f}") for f in features], *[F.max(f).alias(f"hi_{f}") for f in features]).first()
-    cols = []
-    for f in features:
-        lo, hi = float(stats[f"lo_{f}"]), float(stats[f"hi_{f}"])
-        h = (hi - lo) / (knots - 1) if hi > lo else 1.0
-        for j in range(knots + 2):
-            u = (F.col(f) - F.lit(lo + (j - 3) * h)) / F.lit(h)
-            b = (F.when((u >= 0) & (u < 1), F.pow(u, 3) / 6)
-                 .when((u >= 1) & (u < 2), (-3 * F.pow(u, 3) + 12 * F.pow(u, 2) - 12 * u + 4) / 6)
-                 .when((u >= 2) & (u < 3), (3 * F.pow(u, 3) - 24 * F.pow(u, 2) + 60 * u - 44) / 6)
-                 .when((u >= 3) & (u <= 4), F.pow(4 - u, 3) / 6).otherwise(0.0))
-            cols.append(b.alias(f"{f}__s{j}"))
-    return cols
-
-
-def _logit_model(train: DataFrame, test: DataFrame, cols: list, c: float, balanced: bool) -> DataFrame:
-    names = [x._jc.toString().split(" AS ")[-1].strip("`") for x in cols]
-    tr = train.select("y", *cols)
-    if balanced:
-        counts = tr.groupBy("y").count().collect()
-        n = sum(r["count"] for r in counts)
-        wmap = {r["y"]: n / (2.0 * r["count"]) for r in counts}
-        tr = tr.withColumn("_pos", F.col("y") * F.lit(wmap.get(1, 1.0))).withColumn("_neg", (1 - F.col("y")) * F.lit(wmap.get(0, 1.0)))
-        cells = design_cells(tr, names, pos="_pos", neg="_neg", weight=None)
-    else:
-        cells = design_cells(tr, names, weight=None)
-    fit = fit_logistic(cells, names, l2=1.0 / c)["all"]
-    eta = F.lit(float(fit.coef[0]))
-    for name, b in zip(fit.terms, fit.coef[1:]):
-        eta = eta + F.lit(float(b)) * F.col(name)
-    return test.select("y", *cols).select("y", (1 / (1 + F.exp(-eta))).alias("p"))
-
-
-def model_ladder(spark: SparkSession, root: str) -> DataFrame:
-    """Six models of rising capacity per feature block, trained on the non-holdout groups, scored on the holdout."""
-    import time
-    from riskframe.plans.splits import group_fold_split
-
-    rows = common.extract(spark, root).filter(F.col("diabetes").isin(0, 2)) \
-        .withColumn("y", (F.col("diabetes") == 2).cast("int"))
-    split = group_fold_split(spark, root).select("record_id", "holdout")
-    data = rows.join(split, "record_id").persist()
-    train, test = data.filter(~F.col("holdout")), data.filter("holdout")
-    out = []
-    for block, feats in LADDER_BLOCKS.items():
-        models = {
-            "prior": lambda: test.select("y", F.lit(train.agg(F.avg("y")).first()[0]).alias("p")),
-            "rule": lambda: _logit_model(train, test, _standardized(train, RULE_FEATURES), 1.0, False),
-            "l2": lambda: _logit_model(train, test, _standardized(train, feats), 1.0, True),
-            "spline": lambda: _logit_model(train, test, _spline_basis(train, feats), 0.5, True),
-            "boosted": lambda: boosted_score(fit_boosted(_balanced(train), feats, "y", "record_id", SETTINGS, "_bw"),
-                                             test, feats, "p"),
-            "calibrated": lambda: fit_calibrated_boosting(train, feats, "y", "record_id", SETTINGS).score(test),
-        }
-        for name, build in models.items():
-            start = time.perf_counter()
-            scored = build().select("p", "y").persist()
-            hist = ev.histogram(scored, [])
-            m = _metrics(scored, []).crossJoin(ev.ece_from_histogram(hist, [])).crossJoin(
-                scored.agg(F.avg(F.pow(F.col("p") - F.col("y"), 2)).alias("brier"))).first()
-            out.append((block, name, m["auc"], m["ap"], m["brier"], m["ece"], time.perf_counter() - start))
-            scored.unpersist()
-    data.unpersist()
-    return spark.createDataFrame(out, "block string, model string, auc double, ap double, brier double, ece double, "
-                                      "seconds double")
-
-
-def _balanced(train: DataFrame) -> DataFrame:
-    counts = {r["y"]: r["count"] for r in train.groupBy("y").count().collect()}
-    n = sum(counts.values())
-    return train.withColumn("_bw", F.when(F.col("y") == 1, n / (2.0 * counts.get(1, 1)))
-                            .otherwise(n / (2.0 * counts.get(0, 1))))

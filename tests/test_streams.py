@@ -49,3 +49,14 @@ def test_refresh_incremental_equals_one_run(spark, sf0001, scratch):
     for k in a:
         assert a[k]["n"] == b[k]["n"]
         assert a[k]["p"] == pytest.approx(b[k]["p"], rel=1e-12)
+
+
+def test_a_group_emptied_by_a_correction_disappears(spark, sf0001, scratch):
+    src, state = os.path.join(scratch, "arrivals"), os.path.join(scratch, "state")
+    row = (spark.read.parquet(os.path.join(sf0001, "responses.parquet")).where("diabetes_code = 1 and final_weight > 0")
+           .limit(1).withColumn("revision", F.lit(0).cast("smallint")))
+    row.write.parquet(src)
+    assert intake.ingest_state_prevalence(spark, src, state).count() == 1
+    (spark.createDataFrame(row.collect(), row.schema).withColumn("revision", F.lit(1).cast("smallint"))
+     .withColumn("diabetes_code", F.lit(9).cast("smallint")).write.mode("append").parquet(src))
+    assert intake.ingest_state_prevalence(spark, src, state).count() == 0
