@@ -68,6 +68,11 @@ def write_extract_outputs(spark: SparkSession, root: str, out_dir: str) -> None:
 WIDE_DESIGN = ["record_id", "wave", "stratum", "psu", "final_weight"]
 
 
+def wide_answers() -> list[Column]:
+    """BMI and the answers of the wide table, nonresponse as null."""
+    return [codes.bmi_value().alias("bmi"), *[codes.masked(c) for c in codes.WIDE_ANSWER_COLUMNS]]
+
+
 def wide_features_from(current: DataFrame) -> DataFrame:
     """Wide modelling table: per-column nonresponse masks, binary target, design columns."""
     missing = [c for c in codes.WIDE_ANSWER_COLUMNS + ["bmi_x100"] + WIDE_DESIGN if c not in current.columns]
@@ -76,7 +81,7 @@ def wide_features_from(current: DataFrame) -> DataFrame:
     rows = current.filter(F.col("diabetes_code").isin(1, 2, 3))
     return rows.select(
         "record_id", (F.col("diabetes_code") == 1).cast("tinyint").alias("y"), "wave", "stratum", "psu",
-        "final_weight", codes.bmi_value().alias("bmi"), *[codes.masked(c) for c in codes.WIDE_ANSWER_COLUMNS])
+        "final_weight", *wide_answers())
 
 
 def wide_feature_build(spark: SparkSession, root: str) -> DataFrame:

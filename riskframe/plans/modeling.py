@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from statistics import mean, stdev
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.codes import FEATURE_COLUMNS
 from riskframe.operators import evaluation as ev
-from riskframe.operators.learners import BoostSettings, boosted_score, fit_boosted, fit_calibrated_boosting
-from riskframe.operators.ordered import exact_ranks_by
+from riskframe.operators.learners import BoostSettings, boosted_score, fit_boosted, fit_calibrated_boosting, shuffled_scores
 from riskframe.operators.regression import design_cells, fit_logistic
 from riskframe.plans import common
 from riskframe.plans.evaluation import pu_rows
 from riskframe.plans.extract import wide_feature_build
+from riskframe.session import saved
 
 # Feature blocks of the wide table; reported names drop the _code suffix.
 BLOCKS = {
@@ -132,40 +134,16 @@ def feature_block_ablation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def permutation_importance(spark: SparkSession, root: str, repeats: int = 3, top: int = 15) -> DataFrame:
-    """Mean drop in holdout AUC when one column is shuffled across holdout rows, over three shuffles.
-
-    A shuffle is a cyclic shift of a seeded random order of the holdout rows
-    (an exact permutation built from hash ranks and one equi-join), with a
-    different shift per feature; all shuffled copies are scored in one pass.
-    """
-    wide = _wide(spark, root)
-    model = fit_calibrated_boosting(wide.filter(~F.col("holdout")), WIDE_FEATURES, "y", "record_id", SETTINGS)
-    hold = wide.filter("holdout").persist()
-    n = hold.count()
-    base_auc = _metrics(model.score(hold), []).first()["auc"]
-    drops = None
-    for r in range(repeats):
-        ranked = exact_ranks_by(hold, F.xxhash64(F.col("record_id"), F.lit(1000 + r)), "rank").persist()
-        donors = ranked.select(F.col("rank").alias("_dr"), *[F.col(f).alias(f"_d_{f}") for f in WIDE_FEATURES])
-        copies = None
-        for i, f in enumerate(WIDE_FEATURES):
-            shift = 1 + (i * 7919 + r * 104729) % max(n - 1, 1)
-            src = ranked.withColumn("_dr", (F.col("rank") + shift) % n)
-            swapped = src.join(donors.select("_dr", f"_d_{f}"), "_dr").withColumn(f, F.col(f"_d_{f}")) \
-                .select(*hold.columns).withColumn("_feature", F.lit(f))
-            copies = swapped if copies is None else copies.unionByName(swapped)
-        # One scoring pass per shuffle round; only one AUC per feature returns to the driver.
-        part = _metrics(model.score(copies), ["_feature"]).select(
-            "_feature", (F.lit(base_auc) - F.col("auc")).alias("drop")).collect()
-        ranked.unpersist()
-        rows = [(x["_feature"], r, float(x["drop"])) for x in part]
-        drops = rows if drops is None else drops + rows
-    aucs = spark.createDataFrame(drops, "_feature string, _repeat int, drop double")
-    agg = aucs.groupBy("_feature").agg(F.avg("drop").alias("mean_drop"), F.stddev_samp("drop").alias("sd_drop")).collect()
-    hold.unpersist()
+    """Mean drop in holdout AUC when one column is shuffled across holdout rows, over three shuffles."""
+    wide = _wide(spark, root).persist()
+    model = fit_calibrated_boosting(wide.where("not holdout"), WIDE_FEATURES, "y", "record_id", SETTINGS)
+    scores = shuffled_scores(model, wide.where("holdout"), "record_id", "y", repeats)
+    keys = ["repeat", "feature"]
+    hist = saved(ev.histogram(scores.fillna("", ["feature"]), keys))
+    auc = {(r.repeat, r.feature): r.auc for r in ev.auc_from_histogram(hist, keys).collect()}
+    wide.unpersist()
+    drops = {f: [auc[r, ""] - auc[r, f] for r in range(1, repeats + 1)] for f in WIDE_FEATURES}
     block_of = {f: b for b, fs in BLOCKS.items() for f in fs}
-    ranked = sorted(agg, key=lambda r: (-r["mean_drop"], r["_feature"]))[:top]
-    out = [(_short(r["_feature"]), block_of[r["_feature"]], float(r["mean_drop"]), r["sd_drop"], i + 1)
-           for i, r in enumerate(ranked)]
-    return spark.createDataFrame(out, "feature string, block string, mean_drop double, sd_drop double, rank int")
-
+    ranked = sorted(drops, key=lambda f: (-mean(drops[f]), f))[:top]
+    rows = [(_short(f), block_of[f], mean(drops[f]), stdev(drops[f]), i + 1) for i, f in enumerate(ranked)]
+    return spark.createDataFrame(rows, "feature string, block string, mean_drop double, sd_drop double, rank int")

@@ -9,7 +9,11 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskframe.operators.isolation import isolation_score
+from riskframe.operators.ordered import exact_quantiles
 from riskframe.plans import common
+from riskframe.plans.extract import WIDE_FEATURES, wide_feature_build
+from riskframe.session import saved
 
 MCA_VARIABLES = ["bp", "chol_high", "smoked", "active", "fruit", "veg", "gen_health", "walk"]
 
@@ -86,10 +90,24 @@ def row_coordinates(rows: DataFrame, res: dict, axes: int) -> DataFrame:
     return rows.select("*", *[coord[k].alias(f"dim{k + 1}") for k in range(axes)])
 
 
+def write_correspondence(spark: SparkSession, root: str, out_dir: str) -> None:
+    """Write the inertias, the categories at the poles and every record's coordinates on the first two axes."""
+    rows = common.extract(spark, root)
+    row_coordinates(rows, mca(rows, MCA_VARIABLES), 2).select("record_id", "dim1", "dim2").write.mode("overwrite").parquet(f"{out_dir}/coordinates")
+    mca_inertia(spark, root).write.mode("overwrite").parquet(f"{out_dir}/inertia")
+    mca_poles(spark, root).write.mode("overwrite").parquet(f"{out_dir}/poles")
+
+
+def isolation_scores(spark: SparkSession, root: str, top: float = 0.05) -> DataFrame:
+    """How unusual each respondent's answers are together, the most unusual ``top`` share flagged."""
+    scored = saved(isolation_score(wide_feature_build(spark, root), WIDE_FEATURES, "record_id").select("record_id", "score"))
+    limit = exact_quantiles(scored, [], "score", [1 - top]).select("quantile")  # one row
+    return scored.crossJoin(F.broadcast(limit)).select("record_id", "score", (F.col("score") >= F.col("quantile")).alias("unusual"))
+
+
 def phenotypes(spark: SparkSession, root: str, k: int = 5, starts: int = 10, axes: int = 6) -> DataFrame:
     """Five k-means phenotypes on correspondence coordinates: size, weighted prevalence, modal answers."""
-    rows = common.extract(spark, root, extra=[]).join(
-        common.current(spark, root).select("record_id", "final_weight"), "record_id")
+    rows = common.extract(spark, root, extra=["final_weight"])
     res = mca(rows, MCA_VARIABLES)
     coords = row_coordinates(rows, res, axes)
     data = VectorAssembler(inputCols=[f"dim{i + 1}" for i in range(axes)], outputCol="_x").transform(coords).persist()
@@ -113,8 +131,9 @@ def phenotypes(spark: SparkSession, root: str, k: int = 5, starts: int = 10, axe
     out = modes.join(sizes, "cluster").select(F.col("cluster").cast("int").alias("cluster"), "variable", "size",
                                                "prevalence", F.col("value").alias("mode"),
                                                (F.col("count") / F.col("size")).alias("mode_share"))
+    found = out.collect()  # one row per cluster and variable
     data.unpersist()
-    return out
+    return spark.createDataFrame(found, out.schema)
 
 
 def rule_items() -> dict:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every analysis relies on.  Constraint propagation is switched off:
 # the recoded tables carry dozens of CASE-derived columns, and inferring
@@ -57,3 +57,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if path.startswith("file:"):
         path = path[len("file:"):]
     return path.rstrip("/")
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and go on from there.
+
+    For results that several later steps read: they are planned anew without
+    all that led to them, and a lost executor costs a reread.  Where no folder
+    is set, one in the warehouse serves.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        base = spark.conf.get("spark.checkpoint.dir", None)
+        spark.sparkContext.setCheckpointDir(base or spark.conf.get("spark.sql.warehouse.dir") + "/checkpoints")
+    return df.checkpoint()

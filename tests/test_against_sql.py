@@ -81,6 +81,7 @@ PAGE_CASES = [
     ("ingest_manifest", ["doc_name"]),
     ("silver_clean", ["doc_name", "page", "line"]),
     ("silver_quality_report", ["metric"]),
+    ("silver_quarantine", ["doc_name", "page", "line"]),
 ]
 
 
