@@ -226,6 +226,11 @@ def policy_panel(spark: SparkSession, root: str) -> DataFrame:
     return policy_panel_from(common.current(spark, root), read_table(spark, root, "jurisdictions"))
 
 
+def write_policy_panel(spark: SparkSession, root: str, out_dir: str) -> None:
+    """Write the panel that the policy regressions start from."""
+    policy_panel(spark, root).write.mode("overwrite").parquet(out_dir)
+
+
 KISH_DESIGN_SQL = f"""
 WITH {CURRENT_CTE},
 r AS (SELECT wave, final_weight AS w FROM cur WHERE final_weight > 0),

@@ -63,6 +63,12 @@ def scorecard_risk_bands(spark: SparkSession, root: str) -> DataFrame:
     return bands.table
 
 
+def write_scorecard(spark: SparkSession, root: str, out_dir: str) -> None:
+    """Write the points table and the risk per band of total points."""
+    scorecard_build(spark, root).write.mode("overwrite").parquet(f"{out_dir}/points")
+    scorecard_risk_bands(spark, root).write.mode("overwrite").parquet(f"{out_dir}/bands")
+
+
 def _apply(card: Scorecard, bands, rows: DataFrame) -> DataFrame:
     scored = rows.withColumn("total", card.total()).withColumn("band", bands.band(F.col("total")))
     risk = bands.table.select("band", "risk")
