@@ -21,8 +21,9 @@ SYMBOLS = "#*$%&|<>"
 
 FEATURES = ("length", "word_length", "symbols", "repeats", "lines")
 CORE = 0.75
-# smallest spread that counts as usual variation, per feature
-LEAST_SPREAD = (0.3, 0.3, 0.1, 0.1, 0.1)
+# smallest spread that counts as usual variation, per feature; most texts have
+# no symbols at all, and 0.03 is the root of one symbol in a thousand characters
+LEAST_SPREAD = (0.3, 0.3, 0.03, 0.1, 0.1)
 # makes the covariance of the central 75 % match that of all rows, for five normal features
 CONSISTENCY = 1.41
 MAX_DISTANCE = 60.0

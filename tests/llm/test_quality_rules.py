@@ -60,3 +60,15 @@ def test_odd_rows(spark):
     assert not any(got[i].kept for i in (900, 901, 902, None))
     assert all(got[i].kept for i in range(300))
     assert judge(docs.where("false")).count() == 0
+
+
+def test_rejects_table_cells_among_plain_texts(spark):
+    rng = random.Random(2)
+    fox = "the quick brown fox jumps over a lazy dog again today".split()
+    plain = [[rng.choice(fox) for _ in range(rng.randint(60, 200))] for _ in range(300)]
+    cells = [[w + " |" * (i % 2) for i, w in enumerate(t)] for t in plain[:5]]
+    one_symbol = [["&", *t] for t in plain[5:10]]
+    rows = [(i, " ".join(t), "en", "web") for i, t in enumerate(plain + cells + one_symbol)]
+    got = {r.doc_id: r for r in judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert not any(got[i].base_failed for i in got)
+    assert sorted(i for i in got if not got[i].kept) == [300, 301, 302, 303, 304]
