@@ -6,16 +6,22 @@ that a line of its own length or a little shorter could have, only at starts
 that k edits allow.  Lines that meet, and that also agree outside one stretch,
 are compared by a bit-parallel edit
 distance that follows only the 2k + 1 diagonals within reach.
+
+Long lines may differ by a tenth of their length.  They meet by runs of three
+words, of which each stretch of a line gives the one with the lowest hash, so
+lines that differ in at most a tenth of their words always meet.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.common import broadcast_if_small, let, read_table, saved
 
 STRETCHES = 16
+# characters and words from which a line may differ by a tenth
+LONG, LONG_WORDS = 60, 10
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
@@ -97,8 +103,68 @@ def surrounding_keys(edits: int) -> Column:
     return F.when(F.col("own"), around(0)).otherwise(F.concat(*[around(gap) for gap in range(edits + 1)]))
 
 
+def run_keys(line: Column) -> Column:
+    """Hashes of three-word runs of a long line, as an array; empty for other lines.
+
+    Two lines of w words that differ in at most w / 10 of them have a stretch
+    in common that is long enough to give both the same run.
+    """
+    def lowest(w: Column) -> Column:
+        runs = F.transform(F.sequence(F.lit(0), F.size(w) - 3), lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)))
+        stretch = F.least(F.floor(F.size(w) / 10), F.lit(4)).cast("int") + 2
+        return let(F.struct(runs.alias("h"), stretch.alias("n")), lambda s: F.array_distinct(F.transform(
+            F.sequence(F.lit(1), F.size(s.h) - s.n + 1), lambda i: F.array_min(F.slice(s.h, i, s.n)))))
+
+    none = F.array().cast("array<bigint>")
+    return F.when(F.length(line) < LONG, none).otherwise(
+        let(F.split(line, " "), lambda w: F.when(F.size(w) < LONG_WORDS, none).otherwise(lowest(w))))
+
+
+def _texts(met: DataFrame, lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """``id``, first place ``at`` and text ``line`` of the lines whose ids are in ``met``."""
+    places = saved(lines.join(broadcast_if_small(saved(met.select("id").distinct())), "id").select("id", "at"))
+    text = F.get(F.split(docs["text"], "\n"), F.col("at.pos"))
+    same = docs["doc_id"].eqNullSafe(F.col("at.doc_id")) & (F.xxhash64(docs["text"]) == F.col("at.text_hash"))
+    return saved(docs.join(broadcast_if_small(places), same).select("id", "at", text.alias("line")).dropDuplicates(["id"]))
+
+
+def _run_sharers(docs: DataFrame) -> DataFrame:
+    """``id`` and ``key`` of the long lines that share a run with a line of about their length."""
+    line = F.col("line")
+    scale = F.floor(1000 * F.log(F.length(line))).cast("int").alias("scale")  # a tenth shorter is 106 less at most
+    keys = (docs.select(F.explode(F.split("text", "\n")).alias("line"))
+            .select(F.xxhash64(line).alias("id"), scale, F.explode(run_keys(line)).alias("key")).repartition("key").distinct())
+    by_scale = Window.partitionBy("key").orderBy("scale")
+    return saved(keys.withColumns({"below": F.col("scale") - F.lag("scale").over(by_scale), "above": F.lead("scale").over(by_scale) - F.col("scale")})
+                 .where("below <= 106 or above <= 106").select("id", "key"))
+
+
+def _reworded(met: DataFrame, texts: DataFrame) -> DataFrame:
+    """Ids of the long lines that have an earlier line within a tenth of the longer one's length.
+
+    Lines that share a run are ranked by place.  Each is compared with the
+    first of them, then with the next two, the next four and so on, until an
+    earlier line is found near, so many copies of one line do not meet in pairs.
+    """
+    rank = F.row_number().over(Window.partitionBy("key").orderBy("at", "id"))
+    ranked = saved(met.join(texts.select("id", "at", F.length("line").alias("size")), "id").select("id", "key", "size", rank.alias("rank")))
+    left, right = (texts.select(F.col("id").alias(side), F.col("line").alias(f"line_{side}")) for side in "ab")
+    reach = F.floor(F.greatest(F.length("line_a"), F.length("line_b")) / 10).cast("int")
+    found, rest, first = ranked.select("id").where("false"), ranked.where("rank > 1"), 1
+    while not rest.isEmpty():
+        earlier = (ranked.where(F.col("rank").between(first, 2 * first - 1))
+                   .select("key", F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("rank").alias("rank_a")))
+        pairs = (rest.join(earlier, "key").where("rank_a < rank and 10 * abs(size - size_a) <= greatest(size, size_a)")
+                 .select("a", F.col("id").alias("b")).distinct())
+        near = saved(left.join(broadcast_if_small(saved(pairs)), "a").join(right, "b").where(F.call_function("levenshtein", "line_a", "line_b", reach) >= 0)
+                     .select(F.col("b").alias("id")).distinct())
+        first *= 2
+        found, rest = found.union(near), saved(rest.where(F.col("rank") > first).join(broadcast_if_small(near), "id", "left_anti"))
+    return found
+
+
 def _similar(lines: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
-    """Ids of the lines that have an earlier line within ``edits`` edits.
+    """Ids of the lines that have an earlier line within ``edits`` edits, or within a tenth if long.
 
     ``lines`` has one row per distinct line: ``id``, its first place ``at`` and
     the arrays ``own`` and ``probed``.
@@ -108,25 +174,25 @@ def _similar(lines: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
     shared = (keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.bool_or("own").alias("indexed"))
               .where("low != high and indexed").select("key"))
     met = saved(keys.join(broadcast_if_small(saved(shared)), "key"))
-    places = saved(lines.join(broadcast_if_small(saved(met.select("id").distinct())), "id").select("id", "at"))
-    text = F.get(F.split(docs["text"], "\n"), F.col("at.pos"))
-    same = docs["doc_id"].eqNullSafe(F.col("at.doc_id")) & (F.xxhash64(docs["text"]) == F.col("at.text_hash"))
-    texts = saved(docs.join(broadcast_if_small(places), same).select("id", "at", text.alias("line")).dropDuplicates(["id"]))
+    sharers = _run_sharers(docs)
+    texts = _texts(met.select("id").union(sharers.select("id")), lines, docs)
     fine = saved(met.join(texts, "id").select("id", "own", F.explode(surrounding_keys(edits)).alias("key")))
     indexed = fine.where("own").select("key", F.col("id").alias("b"))
     pairs = (fine.join(indexed, "key").where("id != b")
              .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct())
     left, right = (texts.select(*[F.col(c).alias(f"{c}_{side}") for c in texts.columns]) for side in "ab")
-    return (pairs.join(left, F.col("a") == F.col("id_a")).join(right, F.col("b") == F.col("id_b"))
+    near = (pairs.join(left, F.col("a") == F.col("id_a")).join(right, F.col("b") == F.col("id_b"))
             .where(within_edits(F.col("line_a"), F.col("line_b"), edits))
-            .select(F.when(F.col("at_a") < F.col("at_b"), F.col("b")).otherwise(F.col("a")).alias("id")).distinct())
+            .select(F.when(F.col("at_a") < F.col("at_b"), F.col("b")).otherwise(F.col("a")).alias("id")))
+    return near.union(_reworded(sharers, texts)).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 20) -> DataFrame:
     """Keep each line only where it occurs first in the corpus.
 
     A line goes if an equal line, or one within ``edits`` edits, occurs
-    earlier, by ``doc_id`` and then by position.  Lines of fewer than
+    earlier, by ``doc_id`` and then by position.  From :data:`LONG` characters
+    and :data:`LONG_WORDS` words on, a tenth of the length may differ.  Lines of fewer than
     ``min_chars`` characters always stay: they repeat for good reason.  Returns
     every input row with all its columns, ``text`` shortened; a text may become
     empty, and a null text stays null.  Rows equal in ``doc_id`` and ``text``

@@ -69,3 +69,22 @@ def test_odd_rows(spark):
         (2, "short\n\nshort", 1), (1, None, 2), (None, line, 3), (3, "", 4), (4, "short", 5),
         (5, "another quite long line", 6), (5, "another quite long line", 6), (6, "x" * 300_000, 7)]
     assert drop_repeated_lines(docs.where("false")).count() == 0
+
+
+def test_long_lines_may_differ_by_a_tenth(spark):
+    rng = random.Random(3)
+    rows, want = [], {}
+    for n in (12, 19, 20, 31, 45, 90):
+        line = ["".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(n)]
+        i, other = n // 2, [w[::-1] for w in line]
+        variants = [line, line[:i] + ["other"] + line[i + 1:], line[:i] + line[i + 1:], line[:i] + ["added"] + line[i:],
+                    [o if j % 12 == 11 else w for j, (w, o) in enumerate(zip(line, other))],
+                    [o if j % 4 == 1 else w for j, (w, o) in enumerate(zip(line, other))]]
+        for v in variants:
+            text = " ".join(v)
+            near = any(distance(text, b) * 10 <= max(len(text), len(b)) for _, b in rows)
+            want[len(rows)] = "" if near else text
+            rows.append((len(rows), text))
+    assert [k % 6 for k, text in want.items() if text] == [0, 5] * 6
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == want
