@@ -221,7 +221,7 @@ def labelled_vectors(embeddings: DataFrame, label: str = "label") -> DataFrame:
     """
     usable = "vec_id is not null and label is not null and embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('inf'))"
     cells = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("long"))
-    rows = embeddings.withColumn("label", F.expr(label)).where(usable).select("vec_id", F.struct(F.col("label").cast("long"), cells.alias("v")).alias("row"))
+    rows = embeddings.withColumn("label", F.expr(label)).where(usable).select("vec_id", F.struct(F.col("label").cast("long").alias("label"), cells.alias("v")).alias("row"))
     return rows.groupBy("vec_id").agg(F.min("row").alias("row")).select("vec_id", "row.*")
 
 
