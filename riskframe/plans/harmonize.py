@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from riskframe.plans import common
 from riskframe.plans.sql_common import CURRENT_CTE
-from riskframe.sources.tables import read_table
+from riskframe.sources.tables import RESPONSES_SCHEMA, read_table
+from riskframe.sources.waves import declared_columns, stack_waves
 
 HARMONIZED = ["source", "id", "wave", "w", "bmi", "diabetes", "sex", "bp", "age_years"]
 
@@ -50,30 +51,24 @@ def harmonize_abroad(spark: SparkSession, root: str) -> DataFrame:
         abroad_common(read_table(spark, root, "abroad_interviews")))
 
 
-def align_waves(frames: dict, equivalences: dict, wave_col: str = "wave") -> DataFrame:
-    """Stack survey years on their common variables through a declared rename map.
+def align_waves(spark: SparkSession, root: str) -> DataFrame:
+    """Every year's interviews under the names of the current table, with the questions that all years asked."""
+    columns = declared_columns(read_table(spark, root, "wave_columns"))
+    tables = {wave: read_table(spark, root, f"interviews_{wave}") for wave in columns}
+    return stack_waves(tables, columns, "record_id", RESPONSES_SCHEMA, ignore=("form_version",))
 
-    ``frames`` maps a wave to its DataFrame; ``equivalences`` maps a wave to
-    {source column: common name}.  Every column of a wave must be declared
-    (renamed or kept under its own name with an identity entry); an
-    undeclared column raises, so a silent gap cannot slip through.
-    """
-    renamed = {}
-    for wave, df in frames.items():
-        mapping = equivalences.get(wave)
-        if mapping is None:
-            raise ValueError(f"no equivalence map for wave {wave}")
-        undeclared = [c for c in df.columns if c not in mapping]
-        if undeclared:
-            raise ValueError(f"wave {wave}: undeclared columns {undeclared}")
-        renamed[wave] = df.withColumnsRenamed(mapping)
-    common_cols = sorted(set.intersection(*[set(d.columns) for d in renamed.values()]) - {wave_col})
-    out = None
-    for wave, df in sorted(renamed.items()):
-        part = df.select(F.lit(wave).alias(wave_col), *common_cols)
-        out = part if out is None else out.unionByName(part)
-    return out
 
+ALIGN_WAVES_SQL = """
+SELECT 2013 AS wave, record_id, weight_a AS final_weight, diabet2 AS diabetes_code, hibp4 AS bp_code, chol1 AS chol_high_code,
+  bmi4 AS bmi_x100, q21 AS smoked_code, q22 AS stroke_code, q31 AS active_code, health AS gen_health_code, sex AS sex_code,
+  agegrp AS age_band, income1 AS income_code FROM interviews_2013
+UNION ALL
+SELECT 2014, record_id, weight_b, diabet3, hibp5, chol2, bmi5, q21, q22, q31, health, sex, agegrp, income2 FROM interviews_2014
+UNION ALL
+SELECT 2015, record_id, weight_b, diabet3, hibp5, chol2, bmi5, q22, q23, q31, health, sex, agegrp, income2 FROM interviews_2015
+UNION ALL
+SELECT 2016, record_id, weight_c, diabet4, hibp6, chol3, bmi5, q23, q21, q30, health2, sex2, agegrp, income3 FROM interviews_2016
+"""
 
 HARMONIZE_ABROAD_SQL = f"""
 WITH {CURRENT_CTE},
