@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.codes import FEATURE_COLUMNS
 from riskframe.operators import evaluation as ev
-from riskframe.operators.learners import BoostSettings, boosted_score, fit_boosted, fit_calibrated_boosting, shuffled_scores
+from riskframe.operators.learners import BoostSettings, boosted_score, fit_boosted, fit_calibrated_boosting, fit_calibrated_sets, shuffled_scores
 from riskframe.operators.regression import design_cells, fit_logistic
 from riskframe.plans import common
 from riskframe.plans.evaluation import pu_rows
@@ -117,10 +117,8 @@ def feature_block_ablation(spark: SparkSession, root: str) -> DataFrame:
     sets = {"all": WIDE_FEATURES}
     for b, fs in BLOCKS.items():
         sets[f"minus_{b}"] = [f for f in WIDE_FEATURES if f not in fs]
-    parts = []
-    for name, feats in sets.items():
-        model = fit_calibrated_boosting(wide.filter(~F.col("holdout")), feats, "y", "record_id", SETTINGS)
-        parts.append(model.score(wide.filter("holdout")).select(F.lit(name).alias("feature_set"), "p", "y"))
+    models = fit_calibrated_sets(wide.filter(~F.col("holdout")), sets, "y", "record_id", SETTINGS)
+    parts = [model.score(wide.filter("holdout")).select(F.lit(name).alias("feature_set"), "p", "y") for name, model in models.items()]
     scored = parts[0]
     for p in parts[1:]:
         scored = scored.unionByName(p)
