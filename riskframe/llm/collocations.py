@@ -9,11 +9,11 @@ whole corpus.  Everything after that works on the few frequent phrases.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +22,9 @@ from riskframe.llm.quotient_filter import Counts, counted, merged, ngrams, packe
 
 # Letters A-Z become small, tabs become spaces, and what ends a piece becomes a line feed.
 PLAIN = bytes(10 if chr(b) in ".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
-CHARS_AT_ONCE = 4_000_000
-HELD = 2_000_000  # counters a task gathers before it hands on a filter
+CHARS_AT_ONCE = 3_000_000
+WAITING = 5  # blocks' worth of texts that a task holds before it codes the largest
+HELD = 1_500_000  # counters a task gathers before it hands on a filter
 BLOCK = "lang string, kind string, codes binary, total long, words array<string>, counts array<long>"
 BLOCK_SCHEMA = pa.schema([("lang", pa.string()), ("kind", pa.string()), ("codes", pa.binary()), ("total", pa.int64()),
                           ("words", pa.list_(pa.string())), ("counts", pa.list_(pa.int64()))])
@@ -46,22 +47,31 @@ def coded_words(texts: list[str]) -> tuple[np.ndarray, pa.DictionaryArray]:
     return codes, words
 
 
+def _block(lang: str, texts: list[str]) -> pa.RecordBatch:
+    """Texts of one language as numbers, and the distinct words that the numbers stand for."""
+    codes, words = coded_words(texts)
+    counts = np.bincount(codes, minlength=len(words.dictionary) + 1)[1:]
+    kind = np.min_scalar_type(len(counts)).str
+    return pa.RecordBatch.from_pylist([{
+        "lang": lang, "kind": kind, "codes": codes.astype(kind).tobytes(), "total": len(words),
+        "words": words.dictionary.to_pylist(), "counts": counts.tolist()}], BLOCK_SCHEMA)
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per language and slice of texts: the coded texts and the slice's distinct words."""
+    """Gather the texts of each language into blocks; what is waiting never exceeds a few blocks."""
+    waiting: dict[str, list[str]] = {}
+    chars: Counter[str] = Counter()
     for batch in batches:
-        slices = np.cumsum(pc.utf8_length(batch["text"]).to_numpy()) // CHARS_AT_ONCE
-        bounds = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(slices)]
-        for a, b in zip(bounds[:-1], bounds[1:]):
-            part = batch.slice(a, b - a)
-            for lang in pc.unique(part["lang"]).to_pylist():
-                codes, words = coded_words(part["text"].filter(pc.equal(part["lang"], lang)).to_pylist())
-                if not len(words):
-                    continue
-                counts = np.bincount(codes, minlength=len(words.dictionary) + 1)[1:]
-                kind = np.min_scalar_type(len(counts)).str
-                yield pa.RecordBatch.from_pylist([{
-                    "lang": lang, "kind": kind, "codes": codes.astype(kind).tobytes(), "total": len(words),
-                    "words": words.dictionary.to_pylist(), "counts": counts.tolist()}], BLOCK_SCHEMA)
+        for lang, text in zip(batch["lang"], batch["text"]):
+            lang, text = lang.as_py(), text.as_py()
+            waiting.setdefault(lang, []).append(text)
+            chars[lang] += len(text)
+            while chars[lang] > CHARS_AT_ONCE or chars.total() > WAITING * CHARS_AT_ONCE:
+                full = chars.most_common(1)[0][0]
+                del chars[full]
+                yield _block(full, waiting.pop(full))
+    for lang, texts in waiting.items():
+        yield _block(lang, texts)
 
 
 def _filters(bits: int, leading: int):

@@ -53,16 +53,24 @@ def restored(left: np.ndarray, right: np.ndarray, width: int) -> tuple[np.ndarra
     return left, right
 
 
-def merged(parts: list[Counts]) -> Counts:
-    """One sorted table of counters from several, adding up what they share."""
-    left, right, count = (np.concatenate([getattr(p, name) for p in parts]) for name in ("left", "right", "count"))
+def _grouped(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sorting order of the n-grams, both halves in that order, and where each distinct one begins."""
     order = np.argsort(left, kind="stable")
     left, right = left[order], right[order]
     if ((left[1:] == left[:-1]) & (right[1:] != right[:-1])).any():
         again = np.lexsort((right, left))
         order, left, right = order[again], left[again], right[again]
-    heads = np.flatnonzero(np.concatenate(([True], (left[1:] != left[:-1]) | (right[1:] != right[:-1])))[:len(left)])
-    return Counts(left[heads], right[heads], np.add.reduceat(count[order], heads) if len(heads) else count[:0])
+    new = (left[1:] != left[:-1]) | (right[1:] != right[:-1])
+    return order, left, right, np.flatnonzero(np.concatenate(([True], new))[:len(left)])
+
+
+def merged(parts: list[Counts]) -> Counts:
+    """One sorted table of counters from several, adding up what they share."""
+    if len(parts) == 1:
+        return parts[0]
+    order, left, right, heads = _grouped(np.concatenate([p.left for p in parts]), np.concatenate([p.right for p in parts]))
+    count = np.concatenate([p.count for p in parts])
+    return Counts(left[heads], right[heads], np.add.reduceat(count[order], heads) if len(heads) else count)
 
 
 def counted(ids: np.ndarray, bits: int) -> Counts:
@@ -83,8 +91,8 @@ def counted(ids: np.ndarray, bits: int) -> Counts:
         rights.append(halves[1])
     if not lefts:
         return Counts(*(np.zeros(0, np.uint64),) * 2, np.zeros(0, np.int64))
-    left, right = np.concatenate(lefts), np.concatenate(rights)
-    return merged([Counts(left, right, np.ones(len(left), np.int64))])
+    _, left, right, heads = _grouped(np.concatenate(lefts), np.concatenate(rights))
+    return Counts(left[heads], right[heads], np.diff(np.append(heads, len(left))))
 
 
 def ngrams(counts: Counts, bits: int) -> np.ndarray:
@@ -105,30 +113,43 @@ def _uncut(data: bytes, bits: int, count: int) -> np.ndarray:
     return out.reshape(-1).view("<u8").astype(np.uint64)
 
 
+def _layout(entries: int, width: int, leading: int) -> tuple[int, int, int]:
+    """Bits of the quotient, and those of the left half that remain: beside the right half, and before it."""
+    slots = min(entries.bit_length(), width - leading)
+    rest = width - leading - slots
+    beside = min(rest, 64 - width)
+    return slots, beside, rest - beside
+
+
 def packed(counts: Counts, width: int, leading: int) -> dict:
     """A filter of counters that agree in their ``leading`` first bits, which are left out."""
     entries = len(counts)
-    slots = min(entries.bit_length(), width - leading)
-    rest = width - leading - slots
-    quotient = (counts.left >> np.uint64(rest)).astype(np.int64) & (1 << slots) - 1
+    slots, beside, before = _layout(entries, width, leading)
+    quotient = (counts.left >> np.uint64(beside + before)).astype(np.int64) & (1 << slots) - 1
     runs = np.ones(entries + (1 << slots), bool)  # an entry is a 1, the end of a slot a 0
     runs[np.cumsum(np.bincount(quotient, minlength=1 << slots)) + np.arange(1 << slots)] = False
+    near = counts.right
+    if beside:
+        near = near | (counts.left & np.uint64((1 << beside) - 1)) << np.uint64(width)
     small = np.minimum(counts.count, ESCAPE).astype(np.uint8)
     return {"entries": entries, "runs": np.packbits(runs).tobytes(),
-            "remainders": _cut(counts.left & np.uint64((1 << rest) - 1), rest) + _cut(counts.right, width),
+            "remainders": _cut(near, width + beside) + _cut(counts.left >> np.uint64(beside) & np.uint64((1 << before) - 1), before),
             "counts": small.tobytes() + counts.count[small == ESCAPE].astype("<i8").tobytes()}
 
 
 def unpacked(row: dict, width: int, leading: int, prefix: int) -> Counts:
     """The counters of a filter whose left-out first bits are ``prefix``."""
     entries = row["entries"]
-    slots = min(entries.bit_length(), width - leading)
-    rest = width - leading - slots
+    slots, beside, before = _layout(entries, width, leading)
     runs = np.unpackbits(np.frombuffer(row["runs"], np.uint8), count=entries + (1 << slots)).astype(bool)
-    quotient = np.flatnonzero(runs) - np.arange(entries)
-    cut = entries * ((rest + 7) // 8)
-    left = _uncut(row["remainders"][:cut], rest, entries) if rest else np.zeros(entries, np.uint64)
-    left |= (np.uint64(prefix << slots) | quotient.astype(np.uint64)) << np.uint64(rest)
+    left = np.uint64(prefix << slots) | (np.flatnonzero(runs) - np.arange(entries)).astype(np.uint64)
+    cut = entries * ((width + beside + 7) // 8)
+    near = _uncut(row["remainders"][:cut], width + beside, entries)
+    if before:
+        left = left << np.uint64(before) | _uncut(row["remainders"][cut:], before, entries)
+    if beside:
+        left = left << np.uint64(beside) | near >> np.uint64(width)
+        near &= np.uint64((1 << width) - 1)
     count = np.frombuffer(row["counts"], np.uint8, entries).astype(np.int64)
     count[count == ESCAPE] = np.frombuffer(row["counts"], "<i8", offset=entries)
-    return Counts(left, _uncut(row["remainders"][cut:], width, entries), count)
+    return Counts(left, near, count)
