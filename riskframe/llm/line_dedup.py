@@ -7,13 +7,16 @@ that k edits allow.  Lines that meet, and that also agree outside one stretch,
 are compared by a bit-parallel edit
 distance that follows only the 2k + 1 diagonals within reach.
 
-Long lines may differ by a tenth of their length.  They meet by runs of three
-words, of which each stretch of a line gives the one with the lowest hash, so
-lines that differ in at most a tenth of their words always meet.
+Long lines may differ by a tenth of their length, which no segment need outlast.
+They meet by pairs of neighbouring words instead: the three pairs with the lowest
+hashes stand for either half of a line, and lines that share one in both halves
+are compared.
 """
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +25,7 @@ from riskframe.llm.common import broadcast_if_small, let, read_table, saved
 STRETCHES = 16
 # characters and words from which a line may differ by a tenth
 LONG, LONG_WORDS = 60, 10
+SKETCH = 3
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
@@ -103,63 +107,84 @@ def surrounding_keys(edits: int) -> Column:
     return F.when(F.col("own"), around(0)).otherwise(F.concat(*[around(gap) for gap in range(edits + 1)]))
 
 
-def run_keys(line: Column) -> Column:
-    """Hashes of three-word runs of a long line, as an array; empty for other lines.
+def sketch_keys(line: Column) -> Column:
+    """Keys of a long line, as an array of hashes; none for other lines.
 
-    Two lines of w words that differ in at most w / 10 of them have a stretch
-    in common that is long enough to give both the same run.
+    Of either half, the :data:`SKETCH` word pairs with the lowest hashes count.
+    A key holds one of the first half and one of the second, so lines that only
+    have a passage in common seldom meet.
     """
-    def lowest(w: Column) -> Column:
-        runs = F.transform(F.sequence(F.lit(0), F.size(w) - 3), lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)))
-        stretch = F.least(F.floor(F.size(w) / 10), F.lit(4)).cast("int") + 2
-        return let(F.struct(runs.alias("h"), stretch.alias("n")), lambda s: F.array_distinct(F.transform(
-            F.sequence(F.lit(1), F.size(s.h) - s.n + 1), lambda i: F.array_min(F.slice(s.h, i, s.n)))))
+    def pairs(hashes: Column) -> Column:
+        return F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + 1)))
+
+    def halves(found: Column) -> Column:
+        middle = F.floor(F.size(found) / 2).cast("int")
+        return F.array(*[F.slice(F.array_sort(part), 1, SKETCH) for part in (F.slice(found, F.lit(1), middle), F.slice(found, middle + 1, F.size(found)))])
+
+    def keys(low: Column) -> Column:
+        return F.array(*[F.xxhash64(F.get(F.get(low, 0), i), F.get(F.get(low, 1), j)) for i, j in product(range(SKETCH), repeat=2)])
+
+    return F.when(is_long(line), let(let(let(F.transform(F.split(line, " "), lambda w: F.xxhash64(w)), pairs), halves), keys))
 
-    none = F.array().cast("array<bigint>")
-    return F.when(F.length(line) < LONG, none).otherwise(
-        let(F.split(line, " "), lambda w: F.when(F.size(w) < LONG_WORDS, none).otherwise(lowest(w))))
+
+def is_long(line: Column) -> Column:
+    spaces = F.length(line) - F.length(F.translate(line, " ", ""))
+    return (F.length(line) >= LONG) & (spaces >= LONG_WORDS - 1)
 
 
 def _texts(met: DataFrame, lines: DataFrame, docs: DataFrame) -> DataFrame:
     """``id``, first place ``at`` and text ``line`` of the lines whose ids are in ``met``."""
-    places = saved(lines.join(broadcast_if_small(saved(met.select("id").distinct())), "id").select("id", "at"))
-    text = F.get(F.split(docs["text"], "\n"), F.col("at.pos"))
-    same = docs["doc_id"].eqNullSafe(F.col("at.doc_id")) & (F.xxhash64(docs["text"]) == F.col("at.text_hash"))
-    return saved(docs.join(broadcast_if_small(places), same).select("id", "at", text.alias("line")).dropDuplicates(["id"]))
+    wanted = lines.join(broadcast_if_small(saved(met.select("id").distinct())), "id").select("id", "at")
+    # all wanted lines of a document are read off together, so that its text is split only once
+    places = saved(wanted.groupBy("at.doc_id", "at.text_hash").agg(F.collect_list(F.struct("id", "at")).alias("places"))
+                   .select(F.struct("doc_id", "text_hash").alias("k"), "places"))
+    same = docs["doc_id"].eqNullSafe(F.col("k.doc_id")) & (F.xxhash64(docs["text"]) == F.col("k.text_hash"))
+    read = let(F.split("text", "\n"), lambda rows: F.transform("places", lambda p: F.struct(p.id.alias("id"), p["at"].alias("at"), F.get(rows, p["at"].pos).alias("line"))))
+    return saved(docs.join(broadcast_if_small(places), same).select(F.inline(read)).dropDuplicates(["id"]))
 
 
-def _run_sharers(docs: DataFrame) -> DataFrame:
-    """``id`` and ``key`` of the long lines that share a run with a line of about their length."""
-    line = F.col("line")
-    scale = F.floor(1000 * F.log(F.length(line))).cast("int").alias("scale")  # a tenth shorter is 106 less at most
-    keys = (docs.select(F.explode(F.split("text", "\n")).alias("line"))
-            .select(F.xxhash64(line).alias("id"), scale, F.explode(run_keys(line)).alias("key")).repartition("key").distinct())
-    by_scale = Window.partitionBy("key").orderBy("scale")
-    return saved(keys.withColumns({"below": F.col("scale") - F.lag("scale").over(by_scale), "above": F.lead("scale").over(by_scale) - F.col("scale")})
-                 .where("below <= 106 or above <= 106").select("id", "key"))
+def _sketch_sharers(lines: DataFrame) -> DataFrame:
+    """``id`` and ``key`` of the long lines that share a key with another line."""
+    keys = lines.select("id", F.explode("sketch").alias("key")).repartition("key")  # dealt out once for both uses
+    shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high").select("key")
+    return saved(keys.join(shared, "key").select("id", "key").distinct())
 
 
 def _reworded(met: DataFrame, texts: DataFrame) -> DataFrame:
     """Ids of the long lines that have an earlier line within a tenth of the longer one's length.
 
-    Lines that share a run are ranked by place.  Each is compared with the
-    first of them, then with the next two, the next four and so on, until an
-    earlier line is found near, so many copies of one line do not meet in pairs.
+    Lines that share a key are ranked by place.  Each is compared with the
+    earliest line that leads one of its keys, which settles most copies.  The
+    others meet the first line of each key, then the next two, the next four
+    and so on, until an earlier line is found near, so many copies of one line
+    do not meet in pairs.
     """
     rank = F.row_number().over(Window.partitionBy("key").orderBy("at", "id"))
-    ranked = saved(met.join(texts.select("id", "at", F.length("line").alias("size")), "id").select("id", "key", "size", rank.alias("rank")))
+    ranked = saved(met.join(texts.select("id", "at", F.length("line").alias("size")), "id").select("id", "key", "at", "size", rank.alias("rank")))
     left, right = (texts.select(F.col("id").alias(side), F.col("line").alias(f"line_{side}")) for side in "ab")
     reach = F.floor(F.greatest(F.length("line_a"), F.length("line_b")) / 10).cast("int")
-    found, rest, first = ranked.select("id").where("false"), ranked.where("rank > 1"), 1
-    while not rest.isEmpty():
-        earlier = (ranked.where(F.col("rank").between(first, 2 * first - 1))
-                   .select("key", F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("rank").alias("rank_a")))
-        pairs = (rest.join(earlier, "key").where("rank_a < rank and 10 * abs(size - size_a) <= greatest(size, size_a)")
-                 .select("a", F.col("id").alias("b")).distinct())
-        near = saved(left.join(broadcast_if_small(saved(pairs)), "a").join(right, "b").where(F.call_function("levenshtein", "line_a", "line_b", reach) >= 0)
+
+    def met_earlier(rest: DataFrame, first: int, last: int) -> DataFrame:
+        """Lines ``b`` beside the earlier lines ``a`` of about their length that have these ranks in one of their keys."""
+        earlier = (ranked.where(F.col("rank").between(first, last))
+                   .select("key", F.struct("at", F.col("id").alias("a")).alias("a"), F.col("size").alias("size_a"), F.col("rank").alias("rank_a")))
+        return (rest.join(earlier, "key").where("rank_a < rank and 10 * abs(size - size_a) <= greatest(size, size_a)")
+                .select("a", F.col("id").alias("b")))
+
+    def near(pairs: DataFrame) -> DataFrame:
+        return saved(left.join(broadcast_if_small(saved(pairs)), "a").join(right, "b").where(F.call_function("levenshtein", "line_a", "line_b", reach) >= 0)
                      .select(F.col("b").alias("id")).distinct())
+
+    def without(rest: DataFrame, done: DataFrame) -> DataFrame:
+        return saved(rest.join(broadcast_if_small(done), "id", "left_anti"))
+
+    rest = ranked.where("rank > 1")
+    found = near(met_earlier(rest, 1, 1).groupBy("b").agg(F.min("a").alias("a")).select("a.a", "b"))
+    rest, first = without(rest, found), 1
+    while not rest.isEmpty():
+        more = near(met_earlier(rest, first, 2 * first - 1).select("a.a", "b").distinct())
         first *= 2
-        found, rest = found.union(near), saved(rest.where(F.col("rank") > first).join(broadcast_if_small(near), "id", "left_anti"))
+        found, rest = found.union(more), without(rest.where(F.col("rank") > first), more)
     return found
 
 
@@ -167,14 +192,14 @@ def _similar(lines: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
     """Ids of the lines that have an earlier line within ``edits`` edits, or within a tenth if long.
 
     ``lines`` has one row per distinct line: ``id``, its first place ``at`` and
-    the arrays ``own`` and ``probed``.
+    the arrays ``own`` and ``probed``, or ``sketch`` if it is long.
     """
     keys = (lines.select("id", F.lit(True).alias("own"), F.explode("own").alias("key"))
             .unionByName(lines.select("id", F.lit(False).alias("own"), F.explode("probed").alias("key"))))
     shared = (keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.bool_or("own").alias("indexed"))
               .where("low != high and indexed").select("key"))
     met = saved(keys.join(broadcast_if_small(saved(shared)), "key"))
-    sharers = _run_sharers(docs)
+    sharers = _sketch_sharers(lines)
     texts = _texts(met.select("id").union(sharers.select("id")), lines, docs)
     fine = saved(met.join(texts, "id").select("id", "own", F.explode(surrounding_keys(edits)).alias("key")))
     indexed = fine.where("own").select("key", F.col("id").alias("b"))
@@ -187,13 +212,17 @@ def _similar(lines: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
     return near.union(_reworded(sharers, texts)).distinct()
 
 
+def _blank(line: Column) -> Column:
+    return F.trim(F.translate(line, "\t\r", "  ")) == ""
+
+
 def drop_repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 20) -> DataFrame:
     """Keep each line only where it occurs first in the corpus.
 
     A line goes if an equal line, or one within ``edits`` edits, occurs
     earlier, by ``doc_id`` and then by position.  From :data:`LONG` characters
-    and :data:`LONG_WORDS` words on, a tenth of the length may differ.  Lines of fewer than
-    ``min_chars`` characters always stay: they repeat for good reason.  Returns
+    and :data:`LONG_WORDS` words on, a tenth of the length may differ; of fewer
+    than ``min_chars`` characters, nothing may.  Blank lines stay.  Returns
     every input row with all its columns, ``text`` shortened; a text may become
     empty, and a null text stays null.  Rows equal in ``doc_id`` and ``text``
     count as one document and are shortened alike; a null ``doc_id`` comes
@@ -202,12 +231,14 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 20) ->
     source = docs.select("doc_id", "text")
     line, text_hash = F.col("line"), F.xxhash64("text").alias("text_hash")
     own, probed = segment_keys(line, edits)
+    segmented = (F.length(line) >= min_chars) & ~is_long(line)
     found = (source.select("doc_id", text_hash, F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-             .where(F.length(line) >= min_chars)
+             .where(~_blank(line))
              .select(F.xxhash64(line).alias("id"), F.hash(line).alias("check"), F.struct("doc_id", "text_hash", "pos").alias("at"),
-                     own.alias("own"), probed.alias("probed")))
+                     F.when(segmented, own).alias("own"), F.when(segmented, probed).alias("probed"), sketch_keys(line).alias("sketch")))
     # the keys follow from the line, so any copy's will do
-    lines = saved(found.groupBy("id", "check").agg(F.min("at").alias("at"), F.first("own").alias("own"), F.first("probed").alias("probed")))
+    lines = saved(found.groupBy("id", "check").agg(F.min("at").alias("at"), F.first("own").alias("own"), F.first("probed").alias("probed"),
+                                                 F.first("sketch").alias("sketch")))
     similar = saved(_similar(lines, source, edits))
     kept = (lines.join(broadcast_if_small(similar), "id", "left_anti").groupBy("at.doc_id", "at.text_hash")
             .agg(F.collect_list("at.pos").alias("kept")).select(F.struct("doc_id", "text_hash").alias("k"), "kept"))
@@ -216,8 +247,8 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 20) ->
                         & (F.xxhash64("row.text") == F.col("k.text_hash")), "left")
 
     def shortened(rows: Column) -> Column:
-        short = F.filter(F.sequence(F.lit(0), F.size(rows) - 1), lambda i: F.length(F.get(rows, i)) < min_chars)
-        places = F.sort_array(F.concat(short, F.coalesce("kept", F.array().cast("array<int>"))))
+        blank = F.filter(F.sequence(F.lit(0), F.size(rows) - 1), lambda i: _blank(F.get(rows, i)))
+        places = F.sort_array(F.concat(blank, F.coalesce("kept", F.array().cast("array<int>"))))
         return F.array_join(F.transform(places, lambda i: F.get(rows, i)), "\n")
 
     text = let(F.split("row.text", "\n"), shortened)

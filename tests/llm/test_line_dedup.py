@@ -39,10 +39,11 @@ def expected(rows, edits, least=20):
     for doc_id, text in sorted(rows):
         kept = []
         for line in text.split("\n"):
-            if len(line) < least:
+            if not line.strip():
                 kept.append(line)
                 continue
-            if not any(abs(len(line) - len(b)) <= edits and distance(line, b) <= edits for b in before):
+            reach = edits if len(line) >= least else 0
+            if not any(abs(len(line) - len(b)) <= reach and len(b) >= least * (reach > 0) and distance(line, b) <= reach for b in before):
                 kept.append(line)
             before.append(line)
         out[doc_id] = "\n".join(kept)
@@ -66,7 +67,7 @@ def test_odd_rows(spark):
     got = drop_repeated_lines(docs)
     assert got.columns == docs.columns
     assert sorted(map(tuple, got.collect()), key=lambda r: r[2]) == [
-        (2, "short\n\nshort", 1), (1, None, 2), (None, line, 3), (3, "", 4), (4, "short", 5),
+        (2, "short\n", 1), (1, None, 2), (None, line, 3), (3, "", 4), (4, "", 5),
         (5, "another quite long line", 6), (5, "another quite long line", 6), (6, "x" * 300_000, 7)]
     assert drop_repeated_lines(docs.where("false")).count() == 0
 
