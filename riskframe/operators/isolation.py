@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.operators.trees import leaf_values
+from riskframe.session import saved
 
 
 def _mean_depth(n: int) -> float:
@@ -35,29 +38,37 @@ def _isolation_tree(x: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray
     return tuple(np.array(column) for column in zip(*nodes))
 
 
+def _grown(columns: list[str], middle: dict[str, float], seed: int):
+    """Grow one tree on the rows that were drawn for it."""
+    def grow(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        x = rows.sort_values("_key")[columns].fillna(middle).to_numpy(float)
+        tree = _isolation_tree(x, np.random.default_rng([seed, key[0]]))
+        return pd.DataFrame({"tree": [key[0]], "usual": [_mean_depth(len(x))], "nodes": [pickle.dumps(tree)]})
+
+    return grow
+
+
 def isolation_score(rows: DataFrame, features: list[str], key: str, trees: int = 200, tree_rows: int = 256, seed: int = 1) -> DataFrame:
     """Add ``score``: near 1 for rows that few cuts isolate, below 0.5 for ordinary ones.
 
-    Trees are grown on at most ``trees * tree_rows`` rows, in hash order of
-    ``key``; every row is scored.  A missing value counts as the median of its
-    column.
+    A hash of ``key`` and the tree's number decides which trees a row helps to
+    grow, about ``tree_rows`` rows each, and every tree grows in a task of its
+    own, so the scores don't depend on how the rows are partitioned.  Every row
+    is scored.  A missing value counts as the median of its column among the
+    drawn rows.
     """
     columns = [F.col(f).cast("double").alias(f) for f in features]
-    sample = rows.select(F.xxhash64(key, F.lit(seed)).alias("_h"), *columns).orderBy("_h").limit(trees * tree_rows).toPandas()[features]
-    middle = sample.median().fillna(0.0).to_numpy(float)
-
-    def filled(table: pd.DataFrame) -> np.ndarray:
-        x = table.to_numpy(float)
-        return np.where(np.isnan(x), middle, x)
-
-    x, rng = filled(sample), np.random.default_rng(seed)
-    size = min(tree_rows, len(x))
-    forest = [_isolation_tree(x[rng.choice(len(x), size, replace=False)], rng) for _ in range(trees)] if size else []
-    usual = max(_mean_depth(size), 1e-9) * trees
+    share = min(1.0, tree_rows / max(rows.count(), 1))
+    drawn = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.pmod(F.xxhash64(key, F.lit(seed), t), F.lit(1 << 40)) < int(share * (1 << 40)))
+    sample = saved(rows.select(F.col(key).alias("_key"), *columns, F.explode(drawn).alias("_tree")))
+    middle = {f: m or 0.0 for f, m in sample.agg(*[F.median(f).alias(f) for f in features]).first().asDict().items()}
+    found = sorted(sample.groupBy("_tree").applyInPandas(_grown(features, middle, seed), "tree int, usual double, nodes binary").collect())
+    forest = [pickle.loads(t.nodes) for t in found]
+    usual = max(sum(t.usual for t in found), 1e-9)
 
     @F.pandas_udf("double")
     def score(table: pd.DataFrame) -> pd.Series:
-        values = filled(table)
+        values = table.fillna(middle).to_numpy(float)
         return pd.Series(2.0 ** (-sum((leaf_values(t, values) for t in forest), np.zeros(len(values))) / usual))
 
     return rows.withColumn("score", score(F.struct(*columns)))

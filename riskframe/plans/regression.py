@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import evaluation as ev
+from riskframe.operators.ordered import exact_ranks_by
 from riskframe.operators.regression import design_cells, fit_logistic, fits_frame, standardize_cells
 from riskframe.plans import common
 from riskframe.plans.harmonize import harmonize_abroad
+from riskframe.session import saved
 
 
 def _complete(rows: DataFrame, cols) -> DataFrame:
@@ -236,21 +238,29 @@ def _uniform(tag: str):
     return (F.abs(F.xxhash64(F.col("record_id"), F.lit(tag))) % 1_000_000_000 + 0.5) / 1e9
 
 
+def with_shuffled(rows: DataFrame, column: str, tag: str) -> DataFrame:
+    """Hand every value of ``column`` on to another record, the next one in a random order that ``tag`` sets."""
+    ranked = saved(exact_ranks_by(rows.select("record_id", column), F.xxhash64("record_id", F.lit(tag))))
+    n = max(ranked.count(), 1)
+    donors = ranked.select(((F.col("rank") + 1) % n).alias("rank"), F.col(column).alias("_given"))
+    given = ranked.select("record_id", "rank").join(donors, "rank").select("record_id", F.col("_given").alias(column))
+    return rows.drop(column).join(given, "record_id")
+
+
 def refute_effect(spark: SparkSession, root: str) -> DataFrame:
     """Stress tests of the confounder-adjusted activity effect.
 
-    'placebo' replaces activity by a random draw with the same share (pass:
+    'placebo' shuffles activity among the records (pass:
     OR within 0.03 of 1); 'noise' adds a standard normal covariate (pass: OR
     within 2% of the adjusted OR); 'half' refits on a random half (pass:
     within 10%).  Draws are hashes of the record id.
     """
     terms = ADJUSTMENT_SETS["confounders"]
     rows = _complete(causal_rows(spark, root), terms).select("record_id", "y", "w", *terms)
-    share = rows.agg(F.avg("active")).first()[0]
     z = F.sqrt(-2 * F.log(_uniform("noise-a"))) * F.cos(2 * 3.141592653589793 * _uniform("noise-b"))
     variants = {
         "adjusted": rows,
-        "placebo": rows.withColumn("active", (_uniform("placebo") < F.lit(share)).cast("int")),
+        "placebo": with_shuffled(rows, "active", "placebo"),
         "noise": rows.withColumn("noise", z),
         "half": rows.filter(_uniform("half") < 0.5),
     }

@@ -27,6 +27,8 @@ def test_isolation_finds_the_odd_row(spark):
     table = spark.createDataFrame(rows, "id long, a double, b double, c double")
     got = isolation_score(table, ["a", "b", "c"], "id", trees=50).toPandas().set_index("id").score
     assert got.idxmax() == 300 and got[300] > 0.7 and got.drop(300).median() < 0.55 and got.notna().all()
+    again = isolation_score(table.repartition(7), ["a", "b", "c"], "id", trees=50).toPandas().set_index("id").score
+    assert np.allclose(again[got.index], got, atol=1e-12)
     assert isolation_score(table.limit(0), ["a", "b"], "id").count() == 0
 
 
