@@ -9,13 +9,13 @@ distance that follows only the 2k + 1 diagonals within reach.
 
 Long lines may differ by a tenth of their length, which no segment need outlast.
 They meet by pairs of neighbouring words instead: the three pairs with the lowest
-hashes stand for either half of a line, and lines that share one in both halves
-are compared.
+hashes stand for either half of a line, and lines that share two of one half and
+one of the other are compared.
 """
 
 from __future__ import annotations
 
-from itertools import product
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -107,29 +107,60 @@ def surrounding_keys(edits: int) -> Column:
     return F.when(F.col("own"), around(0)).otherwise(F.concat(*[around(gap) for gap in range(edits + 1)]))
 
 
-def sketch_keys(line: Column) -> Column:
-    """Keys of a long line, as an array of hashes; none for other lines.
+def sketched(lines: DataFrame) -> DataFrame:
+    """Add ``sketch``: for either half of a long ``line``, its :data:`SKETCH` word pairs with the lowest hashes.
 
-    Of either half, the :data:`SKETCH` word pairs with the lowest hashes count.
-    A key holds one of the first half and one of the second, so lines that only
-    have a passage in common seldom meet.
+    Other lines get nulls.
     """
-    def pairs(hashes: Column) -> Column:
-        return F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + 1)))
+    def pairs(words: Column) -> Column:
+        return F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1)))
 
-    def halves(found: Column) -> Column:
-        middle = F.floor(F.size(found) / 2).cast("int")
-        return F.array(*[F.slice(F.array_sort(part), 1, SKETCH) for part in (F.slice(found, F.lit(1), middle), F.slice(found, middle + 1, F.size(found)))])
+    middle = F.floor(F.size("pairs") / 2).cast("int")
+    halves = F.slice("pairs", F.lit(1), middle), F.slice("pairs", middle + 1, F.size("pairs"))
+    return (lines.withColumn("pairs", F.when(is_long(F.col("line")), let(F.split("line", " "), pairs)))
+            .withColumn("sketch", F.when(F.col("pairs").isNotNull(), F.concat(*[F.slice(F.sort_array(half), 1, SKETCH) for half in halves])))
+            .drop("pairs"))
 
-    def keys(low: Column) -> Column:
-        return F.array(*[F.xxhash64(F.get(F.get(low, 0), i), F.get(F.get(low, 1), j)) for i, j in product(range(SKETCH), repeat=2)])
 
-    return F.when(is_long(line), let(let(let(F.transform(F.split(line, " "), lambda w: F.xxhash64(w)), pairs), halves), keys))
+def sketch_keys(sketch: Column) -> Column:
+    """Keys of a sketch, as an array of hashes.
+
+    A key holds two word pairs of one half and one of the other, so lines that
+    only have a passage or a few common phrases in common seldom meet, while
+    one changed word never keeps two lines apart.
+    """
+    def low(half: int, i: int) -> Column:
+        return F.get(sketch, half * SKETCH + i)
+
+    return F.array(*[F.xxhash64(F.lit(two), low(two, i), low(two, j), low(1 - two, k))
+                     for two in (0, 1) for i, j in combinations(range(SKETCH), 2) for k in range(SKETCH)])
 
 
 def is_long(line: Column) -> Column:
-    spaces = F.length(line) - F.length(F.translate(line, " ", ""))
-    return (F.length(line) >= LONG) & (spaces >= LONG_WORDS - 1)
+    return (F.length(line) >= LONG) & (F.substring_index(line, " ", LONG_WORDS - 1) != line)
+
+
+def word_symbols(words: Column) -> Column:
+    """A string with one character for each word, so that its edit distance counts words."""
+    code = F.transform(words, lambda w: F.hex(F.pmod(F.xxhash64(w), F.lit(0xC000)) + 0x1000))
+    return F.decode(F.unhex(F.array_join(code, "")), "UTF-16BE")
+
+
+def reworded(a: Column, b: Column) -> Column:
+    """Whether two long lines differ in at most a third of their words and a tenth of their characters.
+
+    The order of words is compared first.  Characters then only need comparing
+    in the words that one line has and the other lacks.
+    """
+    def within(x: Column, y: Column, reach: Column) -> Column:
+        return F.call_function("levenshtein", x, y, F.floor(reach).cast("int")) >= 0
+
+    def own(words: Column, others: Column) -> Column:
+        return let(F.array_except(words, others), lambda new: F.array_join(F.filter(words, lambda w: F.array_contains(new, w)), " "))
+
+    return let(F.struct(F.split(a, " ").alias("a"), F.split(b, " ").alias("b")),
+               lambda w: F.when(within(word_symbols(w.a), word_symbols(w.b), F.greatest(F.size(w.a), F.size(w.b)) / 3),
+                                within(own(w.a, w.b), own(w.b, w.a), F.greatest(F.length(a), F.length(b)) / 10)).otherwise(False))
 
 
 def _texts(met: DataFrame, lines: DataFrame, docs: DataFrame) -> DataFrame:
@@ -145,9 +176,9 @@ def _texts(met: DataFrame, lines: DataFrame, docs: DataFrame) -> DataFrame:
 
 def _sketch_sharers(lines: DataFrame) -> DataFrame:
     """``id`` and ``key`` of the long lines that share a key with another line."""
-    keys = lines.select("id", F.explode("sketch").alias("key")).repartition("key")  # dealt out once for both uses
+    keys = lines.where("sketch is not null").select("id", F.explode(sketch_keys(F.col("sketch"))).alias("key")).repartition("key")  # dealt out once for both uses
     shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high").select("key")
-    return saved(keys.join(shared, "key").select("id", "key").distinct())
+    return saved(keys.join(shared.hint("shuffle_hash"), "key").select("id", "key"))
 
 
 def _reworded(met: DataFrame, texts: DataFrame) -> DataFrame:
@@ -162,17 +193,16 @@ def _reworded(met: DataFrame, texts: DataFrame) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("key").orderBy("at", "id"))
     ranked = saved(met.join(texts.select("id", "at", F.length("line").alias("size")), "id").select("id", "key", "at", "size", rank.alias("rank")))
     left, right = (texts.select(F.col("id").alias(side), F.col("line").alias(f"line_{side}")) for side in "ab")
-    reach = F.floor(F.greatest(F.length("line_a"), F.length("line_b")) / 10).cast("int")
 
     def met_earlier(rest: DataFrame, first: int, last: int) -> DataFrame:
         """Lines ``b`` beside the earlier lines ``a`` of about their length that have these ranks in one of their keys."""
         earlier = (ranked.where(F.col("rank").between(first, last))
                    .select("key", F.struct("at", F.col("id").alias("a")).alias("a"), F.col("size").alias("size_a"), F.col("rank").alias("rank_a")))
-        return (rest.join(earlier, "key").where("rank_a < rank and 10 * abs(size - size_a) <= greatest(size, size_a)")
+        return (rest.join(earlier, "key").where("rank_a < rank and id != a.a and 10 * abs(size - size_a) <= greatest(size, size_a)")
                 .select("a", F.col("id").alias("b")))
 
     def near(pairs: DataFrame) -> DataFrame:
-        return saved(left.join(broadcast_if_small(saved(pairs)), "a").join(right, "b").where(F.call_function("levenshtein", "line_a", "line_b", reach) >= 0)
+        return saved(left.join(broadcast_if_small(saved(pairs)), "a").join(right, "b").where(reworded(F.col("line_a"), F.col("line_b")))
                      .select(F.col("b").alias("id")).distinct())
 
     def without(rest: DataFrame, done: DataFrame) -> DataFrame:
@@ -213,7 +243,7 @@ def _similar(lines: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
 
 
 def _blank(line: Column) -> Column:
-    return F.trim(F.translate(line, "\t\r", "  ")) == ""
+    return F.trim(line, F.lit(" \t\r")) == ""
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 20) -> DataFrame:
@@ -221,8 +251,8 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 20) ->
 
     A line goes if an equal line, or one within ``edits`` edits, occurs
     earlier, by ``doc_id`` and then by position.  From :data:`LONG` characters
-    and :data:`LONG_WORDS` words on, a tenth of the length may differ; of fewer
-    than ``min_chars`` characters, nothing may.  Blank lines stay.  Returns
+    and :data:`LONG_WORDS` words on, a tenth of the length may differ, in up to a
+    third of the words; of fewer than ``min_chars`` characters, nothing may.  Blank lines stay.  Returns
     every input row with all its columns, ``text`` shortened; a text may become
     empty, and a null text stays null.  Rows equal in ``doc_id`` and ``text``
     count as one document and are shortened alike; a null ``doc_id`` comes
@@ -232,10 +262,9 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 20) ->
     line, text_hash = F.col("line"), F.xxhash64("text").alias("text_hash")
     own, probed = segment_keys(line, edits)
     segmented = (F.length(line) >= min_chars) & ~is_long(line)
-    found = (source.select("doc_id", text_hash, F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-             .where(~_blank(line))
+    found = (sketched(source.select("doc_id", text_hash, F.posexplode(F.split("text", "\n")).alias("pos", "line")).where(~_blank(line)))
              .select(F.xxhash64(line).alias("id"), F.hash(line).alias("check"), F.struct("doc_id", "text_hash", "pos").alias("at"),
-                     F.when(segmented, own).alias("own"), F.when(segmented, probed).alias("probed"), sketch_keys(line).alias("sketch")))
+                     F.when(segmented, own).alias("own"), F.when(segmented, probed).alias("probed"), "sketch"))
     # the keys follow from the line, so any copy's will do
     lines = saved(found.groupBy("id", "check").agg(F.min("at").alias("at"), F.first("own").alias("own"), F.first("probed").alias("probed"),
                                                  F.first("sketch").alias("sketch")))

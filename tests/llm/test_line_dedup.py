@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.llm.line_dedup import drop_repeated_lines, is_long, sketch_keys, within_edits
+from riskframe.llm.line_dedup import drop_repeated_lines, is_long, sketch_keys, sketched, within_edits
 
 
 def distance(a, b):
@@ -93,7 +93,8 @@ def test_long_lines_may_differ_by_a_tenth(spark):
 
 def test_near_long_lines_of_a_corpus_meet(spark, sf001):
     text = spark.read.parquet(f"{sf001}/documents.parquet").select(F.explode(F.split("text", "\n")).alias("line")).distinct()
-    lines = text.where(is_long(F.col("line"))).select("line", F.length("line").alias("n"), sketch_keys(F.col("line")).alias("keys")).repartition(16).cache()
+    lines = (sketched(text.where(is_long(F.col("line")))).select("line", F.length("line").alias("n"), sketch_keys(F.col("sketch")).alias("keys"))
+             .repartition(16).cache())
     some = lines.where("xxhash64(line) % 12 = 0").select(*[F.col(c).alias(f"other_{c}") for c in lines.columns])
     reach = F.floor(F.greatest("n", "other_n") / 10).cast("int")
     near = (lines.join(F.broadcast(some), F.expr("line != other_line and 10 * abs(n - other_n) <= greatest(n, other_n)"))
