@@ -107,6 +107,9 @@ def fingerprint_links(prints: DataFrame, radius: int, group_limit: int = 512) ->
       within half the radius of both, so link all that can reach one value by
       flipping bits that vary in the group.  The work is in proportion to the
       members, and no task holds the group.
+
+    Both sides of every join grow with the fingerprints, so all are merge
+    joins: a broadcast would have to fit into the driver's memory.
     """
     if radius % 2:
         raise ValueError("radius must be even")
@@ -116,7 +119,7 @@ def fingerprint_links(prints: DataFrame, radius: int, group_limit: int = 512) ->
     varying = F.expr("bit_or(fp) ^ bit_and(fp)")
     groups = (keys.groupBy("t", "k").agg(F.count("*").alias("n"), F.min("fp").alias("low"), varying.alias("varying"))
               .where(f"n > 2 or n = 2 and bit_count(varying) <= {radius}"))
-    members = saved(keys.join(groups, ["t", "k"]))
+    members = saved(keys.join(groups.hint("merge"), ["t", "k"]))
     tight = F.expr(f"bit_count(varying) <= {radius}")
     near = members.where(tight).where("fp != low").select(F.col("fp").alias("a"), F.col("low").alias("b"))
     few = (members.where(~tight).where(F.col("n") <= group_limit).groupBy("t", "k").agg(F.collect_list("fp").alias("g"))
@@ -124,7 +127,7 @@ def fingerprint_links(prints: DataFrame, radius: int, group_limit: int = 512) ->
     many = (members.where(~tight).where(F.col("n") > group_limit)
             .select("fp", F.explode(_midpoints(radius // 2)("fp", "varying")).alias("z")))
     meets = many.groupBy("z").agg(F.min("fp").alias("b"), F.max("fp").alias("top")).where("b != top")
-    met = many.join(meets, "z").where("fp != b").select(F.col("fp").alias("a"), "b")
+    met = many.join(meets.hint("merge"), "z").where("fp != b").select(F.col("fp").alias("a"), "b")
     return near.unionByName(few).unionByName(met)
 
 
@@ -145,12 +148,12 @@ def _grouped(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
     rows = saved(docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
                              fingerprint_column(F.col("text"), shingle).alias("fp")))
     prints = rows.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    roots = components(fingerprint_links(prints.select("fp"), radius))
+    roots = components(fingerprint_links(prints.select("fp"), radius)).hint("merge")
     rooted = prints.join(roots, prints.fp == roots.node, "left").select(
         "fp", "first_id", F.coalesce("root", "fp").alias("root"))
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(named, "root").select("fp", "component_id")
-    return rows.join(groups, "fp").select(
+    groups = rooted.join(named.hint("merge"), "root").select("fp", "component_id")
+    return rows.join(groups.hint("merge"), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "text_hash")
 
 
@@ -163,7 +166,7 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 4, radius: int = 4) -> Da
     kept = (_grouped(docs, shingle, radius).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
             .select(F.col("doc_id").alias("kept_id"), "text_hash").distinct())
     same = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (F.xxhash64(docs["text"]) == kept["text_hash"])
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(kept.hint("merge"), same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def near_duplicate_documents(spark: SparkSession, table_dir: str) -> DataFrame:

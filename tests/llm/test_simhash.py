@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 from riskframe.llm.simhash import (covering_masks, fingerprint, fingerprint_links, keep_one_per_group, near_duplicates)
+from riskframe.llm import common, simhash
+from riskframe.llm import components as graph
 from riskframe.llm.components import components
 
 
@@ -69,3 +71,20 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_no_join_brings_a_growing_table_to_the_driver(spark, monkeypatch):
+    steps = []
+
+    def saved(df):
+        steps.append(df)
+        return common.saved(df)
+
+    monkeypatch.setattr(simhash, "saved", saved)
+    monkeypatch.setattr(graph, "saved", saved)
+    rows = [(i, " ".join(f"word{j}" for j in range(i % 7, 300))) for i in range(40)]
+    kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert 0 < len(kept.collect()) < 40
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (*steps, kept)]
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not any("BroadcastHashJoin" in plan for plan in plans)
