@@ -100,8 +100,9 @@ def fit_chain(labelled: DataFrame, categories: list[str], max_rows: int = 10_000
     def signal_lists(texts: pd.Series) -> pd.Series:
         return pd.Series([sorted(signals(t)) for t in texts])
 
-    rows = saved(chosen.withColumn("row", F.monotonically_increasing_id())
-                 .select("row", *categories, signal_lists("text").alias("signals")))
+    # a text has many signals, so no task takes more than a few hundred texts
+    numbered = chosen.withColumn("row", F.monotonically_increasing_id()).repartition(max_rows // 250 + 1)
+    rows = saved(numbered.select("row", *categories, signal_lists("text").alias("signals")))
     labels = rows.select("row", *categories).orderBy("row").toPandas()
     if labels.empty:
         return Chain(categories, [], [0.0] * len(categories), [np.zeros(i) for i in range(len(categories))])
