@@ -2,8 +2,8 @@
 
 State lives in one folder: ``current/delivery=<name>`` holds each delivery's
 rows (written with overwrite, so a rerun rewrites the same content),
-``ledger/<name>`` records a delivery as taken in only after its rows are
-written, ``extract/`` holds the kept, excluded and cascade tables, and
+``ledger/delivery=<name>`` records a delivery as taken in only after its rows
+are written, ``extract/`` holds the kept, excluded and cascade tables, and
 ``estimates/v=<n>`` the published estimates, each written to a staging
 folder first and renamed into place, so readers never see a partial table.
 A run stopped at any point and started again converges to the same result,
@@ -17,14 +17,17 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from riskframe.functions import codes
 from riskframe.plans.estimates import state_prevalence_from
 from riskframe.plans.extract import exclusion_cascade_from
-from riskframe.session import checkpoint_dir
+from riskframe.session import checkpoint_dir, saved
 from riskframe.sources.current import latest_versions
 from riskframe.sources.tables import RESPONSES_SCHEMA, read_table
 
+DELIVERY = StructType([StructField("delivery", StringType())])
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -51,19 +54,34 @@ def _rename(spark, src, dst) -> None:
         raise RuntimeError(f"could not publish {src} to {dst}")
 
 
+def _taken(spark: SparkSession, ledger: str) -> DataFrame:
+    """Names of the deliveries that were taken in."""
+    if not _exists(spark, ledger):
+        return spark.createDataFrame([], DELIVERY)
+    return spark.read.schema(StructType([StructField("taken", BooleanType()), *DELIVERY])).parquet(ledger).select("delivery")
+
+
+def _write_deliveries(rows: DataFrame, folder: str) -> None:
+    """Write all deliveries in one job, a folder each; those of other deliveries stay."""
+    rows.hint("rebalance", "delivery").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery").parquet(folder)
+
+
 def refresh(spark: SparkSession, root: str, state_dir: str, deliveries=None) -> DataFrame:
     responses = read_table(spark, root, "responses")
     if deliveries is None:
         deliveries = [r[0] for r in responses.select("batch_file").distinct().collect()]
-    taken = set(_listdir(spark, os.path.join(state_dir, "ledger")))
-    for name in sorted(set(deliveries) - taken):
-        rows = responses.filter(F.col("batch_file") == name)
-        latest_versions(rows).write.mode("overwrite").parquet(os.path.join(state_dir, "current", f"delivery={name}"))
-        spark.createDataFrame([(name,)], "delivery string").write.mode("overwrite").parquet(
-            os.path.join(state_dir, "ledger", name))
-    taken = _listdir(spark, os.path.join(state_dir, "ledger"))
-    parts = [os.path.join(state_dir, "current", f"delivery={n}") for n in taken]
-    current = latest_versions(spark.read.schema(RESPONSES_SCHEMA).parquet(*parts))
+    ledger, store = os.path.join(state_dir, "ledger"), os.path.join(state_dir, "current")
+    named = spark.createDataFrame([(name,) for name in sorted(set(deliveries))], "delivery string")
+    new = named.join(_taken(spark, ledger), "delivery", "left_anti").persist()
+    if not new.isEmpty():
+        delivered = responses.join(F.broadcast(new), F.col("batch_file") == F.col("delivery"))
+        _write_deliveries(latest_versions(delivered, ["delivery", "record_id"]), store)
+        _write_deliveries(new.withColumn("taken", F.lit(True)), ledger)
+    new.unpersist()
+    rows = spark.read.schema(StructType([*RESPONSES_SCHEMA, *DELIVERY])).parquet(store)
+    taken = rows.join(F.broadcast(_taken(spark, ledger)), "delivery", "left_semi")
+    # the extract and the estimates read the merged records several times
+    current = saved(latest_versions(taken.drop("delivery")))
     stepped = current.select("*", codes.exclusion_step().alias("excluded_at"))
     extract_dir = os.path.join(state_dir, "extract")
     stepped.filter(F.col("excluded_at").isNull()).select(

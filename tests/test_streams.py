@@ -60,3 +60,23 @@ def test_a_group_emptied_by_a_correction_disappears(spark, sf0001, scratch):
     (spark.createDataFrame(row.collect(), row.schema).withColumn("revision", F.lit(1).cast("smallint"))
      .withColumn("diabetes_code", F.lit(9).cast("smallint")).write.mode("append").parquet(src))
     assert intake.ingest_state_prevalence(spark, src, state).count() == 0
+
+
+def test_refresh_runs_as_many_jobs_for_many_deliveries(spark, sf0001, scratch):
+    from riskframe.plans import refresh
+    rows = spark.read.parquet(os.path.join(sf0001, "responses.parquet"))
+    jobs = {}
+    for n in (2, 40):
+        root = os.path.join(scratch, f"tables{n}")
+        rows.withColumn("batch_file", F.concat(F.lit("00"), (F.col("record_id") % n).cast("string"))) \
+            .write.parquet(os.path.join(root, "responses.parquet"))
+        os.symlink(os.path.join(sf0001, "jurisdictions.parquet"), os.path.join(root, "jurisdictions.parquet"))
+        spark.sparkContext.setJobGroup(f"refresh{n}", "")
+        refresh.survey_refresh(spark, root, state_dir=os.path.join(scratch, f"state{n}"))
+        jobs[n] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"refresh{n}"))
+        assert len([d for d in os.listdir(os.path.join(scratch, f"state{n}", "ledger")) if d.startswith("delivery=00")]) == n
+        kept = spark.read.parquet(os.path.join(scratch, f"state{n}", "extract", "kept")).count()
+        assert kept + spark.read.parquet(os.path.join(scratch, f"state{n}", "extract", "excluded")).count() == \
+            rows.select("record_id").distinct().count()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[40] <= jobs[2] + 5
