@@ -54,6 +54,15 @@ def test_every_unusable_file_has_a_reason(spark):
     assert [tuple(r) for r in observations(files, {"A": "a", "B": "b"}, {}, ["name"]).collect()] == [("sound", 1.0, 1.0)] * 11
 
 
+def test_a_header_is_read_once_for_all_columns(spark):
+    columns = [(f"C{i}", 1, 8) for i in range(40)]
+    content = transport_file(columns, [[bytes.fromhex("4110000000000000")] * 40] * 3)
+    files = with_missing_columns(with_layout(spark.createDataFrame([("a", content)], "name string, content binary")), [c[0] for c in columns])
+    rows = observations(files, {c[0]: c[0].lower() for c in columns}, {}, ["name"])
+    assert rows._jdf.queryExecution().executedPlan().toString().count("BatchEvalPython") == 1
+    assert [tuple(r) for r in rows.collect()] == [("a", *[1.0] * 40)] * 3
+
+
 def test_same_interviews_as_a_second_reader(spark, sf001, scratch):
     transport.write_survey_files(spark, sf001, f"{scratch}/files")
     got = spark.read.parquet(f"{scratch}/files/interviews").toPandas().set_index("record_id").sort_index()
