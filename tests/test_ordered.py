@@ -29,3 +29,11 @@ def test_quantiles_over_the_whole_table(spark):
     rows = spark.range(1001).withColumn("v", F.col("id") * F.col("id"))
     got = {r.level: r.quantile for r in exact_quantiles(rows, [], "v", [0.0, 0.25, 0.5, 1.0]).collect()}
     assert got == {0.0: 0.0, 0.25: 62500.0, 0.5: 250000.0, 1.0: 1000000.0}
+
+
+def test_rows_do_not_search_all_edges(spark):
+    distinct = spark.range(1000).select(F.col("id").alias("x"), F.lit(1).alias("n"))
+    sums = prefix_sums(distinct, [], "x", ["n"], buckets=400)
+    picking = [line for line in sums._jdf.queryExecution().optimizedPlan().toString().splitlines() if " % " in line]
+    assert picking and all("AS _every" in line for line in picking)
+    assert {r.x: r.cum_n for r in sums.collect()} == {x: x + 1 for x in range(1000)}
