@@ -22,20 +22,23 @@ def _category(v: str):
     return F.concat(F.lit(f"{v}="), F.col(v).cast("string"))
 
 
-def mca(rows: DataFrame, variables: list[str]) -> dict:
+def mca(rows: DataFrame, variables: list[str], size: str | None = None) -> dict:
     """Multiple correspondence analysis from the Burt table.
 
-    The J x J co-occurrence counts of the observed categories come from one
-    Spark aggregate (pairs within a row, partially aggregated); the small
+    Rows are first counted per combination of answers; ``size`` names the
+    column that holds these counts where that is done.  The J x J co-occurrence
+    counts of the observed categories come from one Spark aggregate over the
+    combinations; the small
     eigenproblem of S'S = D_c^-1/2 (B / (n Q^2) - c c') D_c^-1/2 runs on the
     driver.  Returns inertias, categories, column masses and the
     eigenvectors used for row coordinates.
     """
     q = len(variables)
-    cats = rows.select(F.array(*[_category(v) for v in variables]).alias("_c"))
-    pairs = cats.select(F.explode("_c").alias("a"), "_c").select("a", F.explode("_c").alias("b"))
-    burt = pairs.groupBy("a", "b").count().collect()
-    n = rows.count()
+    counted = rows.withColumnRenamed(size, "_n") if size else saved(rows.groupBy(*variables).agg(F.count(F.lit(1)).alias("_n")))
+    cats = counted.select(F.array(*[_category(v) for v in variables]).alias("_c"), "_n")
+    pairs = cats.select(F.explode("_c").alias("a"), "_c", "_n").select("a", F.explode("_c").alias("b"), "_n")
+    burt = pairs.groupBy("a", "b").agg(F.sum("_n").alias("count")).collect()
+    n = counted.agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
     names = sorted({r["a"] for r in burt})
     idx = {c: i for i, c in enumerate(names)}
     B = np.zeros((len(names), len(names)))
@@ -106,26 +109,29 @@ def isolation_scores(spark: SparkSession, root: str, top: float = 0.05) -> DataF
 
 
 def phenotypes(spark: SparkSession, root: str, k: int = 5, starts: int = 10, axes: int = 6) -> DataFrame:
-    """Five k-means phenotypes on correspondence coordinates: size, weighted prevalence, modal answers."""
-    rows = common.extract(spark, root, extra=["final_weight"])
-    res = mca(rows, MCA_VARIABLES)
-    coords = row_coordinates(rows, res, axes)
+    """Five k-means phenotypes on correspondence coordinates: size, weighted prevalence, modal answers.
+
+    Respondents with the same answers share their coordinates, so each
+    combination of answers is one point that weighs as much as its respondents.
+    """
+    w = F.col("final_weight")
+    points = saved(common.extract(spark, root, extra=["final_weight"]).groupBy(*MCA_VARIABLES).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(w).alias("w"), F.sum(F.when(F.col("diabetes") == 2, w).otherwise(0.0)).alias("w_cases")))
+    res = mca(points, MCA_VARIABLES, "n")
+    coords = row_coordinates(points, res, axes)
     data = VectorAssembler(inputCols=[f"dim{i + 1}" for i in range(axes)], outputCol="_x").transform(coords).persist()
     best = None
     for seed in range(starts):
-        model = KMeans(k=k, seed=seed, featuresCol="_x", predictionCol="cluster").fit(data)
+        model = KMeans(k=k, seed=seed, featuresCol="_x", predictionCol="cluster", weightCol="n").fit(data)
         cost = model.summary.trainingCost
         if best is None or cost < best[0]:
             best = (cost, model)
     clustered = best[1].transform(data).drop("_x")
-    w = F.col("final_weight")
-    sizes = clustered.groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("size"),
-        F.try_divide(F.sum(F.when(F.col("diabetes") == 2, w).otherwise(0.0)), F.sum(w)).alias("prevalence"))
+    sizes = clustered.groupBy("cluster").agg(F.sum("n").alias("size"), F.try_divide(F.sum("w_cases"), F.sum("w")).alias("prevalence"))
     stack = F.explode(F.array(*[F.struct(F.lit(v).alias("variable"), F.col(v).cast("int").alias("value"))
                                 for v in MCA_VARIABLES]))
-    long = clustered.select("cluster", stack.alias("s")).select("cluster", "s.*")
-    counts = long.groupBy("cluster", "variable", "value").count()
+    long = clustered.select("cluster", "n", stack.alias("s")).select("cluster", "n", "s.*")
+    counts = long.groupBy("cluster", "variable", "value").agg(F.sum("n").alias("count"))
     top = Window.partitionBy("cluster", "variable").orderBy(F.col("count").desc(), F.col("value").asc())
     modes = counts.withColumn("_r", F.row_number().over(top)).filter("_r = 1")
     out = modes.join(sizes, "cluster").select(F.col("cluster").cast("int").alias("cluster"), "variable", "size",

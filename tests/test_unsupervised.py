@@ -47,3 +47,10 @@ def test_phenotypes_laws(spark, sf0001):
     assert len(clusters) == 5
     assert sum(clusters.values()) == common.extract(spark, sf0001).count()
     assert all(0 < r["mode_share"] <= 1 for r in out)
+
+
+def test_phenotypes_are_fitted_on_combinations_of_answers(spark, sf0001, monkeypatch):
+    fit, points = unsupervised.KMeans.fit, []
+    monkeypatch.setattr(unsupervised.KMeans, "fit", lambda self, data: points.append(data.count()) or fit(self, data))
+    unsupervised.phenotypes(spark, sf0001, starts=2)
+    assert points == 2 * [common.extract(spark, sf0001).select(*unsupervised.MCA_VARIABLES).distinct().count()]
