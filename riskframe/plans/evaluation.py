@@ -12,6 +12,7 @@ from riskframe.operators import evaluation as ev
 from riskframe.operators.ordered import exact_quantiles, first_crossing
 from riskframe.plans import common
 from riskframe.plans.sql_common import CURRENT_CTE, SCORED_CTE
+from riskframe.session import saved
 
 PRICES = [25.0, 32.0, 40.0]
 COVERAGE_TARGETS = [0.05, 0.10, 0.15, 0.20, 0.25, 0.30, 0.40, 0.50, 0.75, 1.0]
@@ -182,7 +183,7 @@ def pu_rows(spark: SparkSession, root: str, keep=()) -> DataFrame:
 
 def label_frequency(spark: SparkSession, root: str, quantiles: int = 50) -> DataFrame:
     """Labelled share among the top k_q rows by score, q = 1..50, and its maximum."""
-    rows = pu_rows(spark, root).select("record_id", "p_s", F.lit(1.0).alias("_one"), F.col("s").cast("double").alias("_s"))
+    rows = saved(pu_rows(spark, root).select("record_id", "p_s", F.lit(1.0).alias("_one"), F.col("s").cast("double").alias("_s")))
     n = rows.agg(F.count(F.lit(1)).alias("_n"))
     q = spark.range(1, quantiles + 1).select(F.col("id").cast("int").alias("q"))
     cuts = q.crossJoin(F.broadcast(n)).select("q", F.floor(F.col("_n") * F.col("q") / quantiles).alias("k")) \
