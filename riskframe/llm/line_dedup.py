@@ -20,7 +20,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.llm.common import broadcast_if_small, let, read_table, saved
+from riskframe.llm.common import broadcast_if_small, let, read_table, saved, stored
 
 STRETCHES = 16
 # characters and words from which a line may differ by a tenth
@@ -171,7 +171,7 @@ def _texts(met: DataFrame, lines: DataFrame, docs: DataFrame) -> DataFrame:
                    .select(F.struct("doc_id", "text_hash").alias("k"), "places"))
     same = docs["doc_id"].eqNullSafe(F.col("k.doc_id")) & (F.xxhash64(docs["text"]) == F.col("k.text_hash"))
     read = let(F.split("text", "\n"), lambda rows: F.transform("places", lambda p: F.struct(p.id.alias("id"), p["at"].alias("at"), F.get(rows, p["at"].pos).alias("line"))))
-    return saved(docs.join(broadcast_if_small(places), same).select(F.inline(read)).dropDuplicates(["id"]))
+    return stored(docs.join(broadcast_if_small(places), same).select(F.inline(read)).dropDuplicates(["id"]), "line-texts")
 
 
 def _sketch_sharers(lines: DataFrame) -> DataFrame:
@@ -231,7 +231,7 @@ def _similar(lines: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
     met = saved(keys.join(broadcast_if_small(saved(shared)), "key"))
     sharers = _sketch_sharers(lines)
     texts = _texts(met.select("id").union(sharers.select("id")), lines, docs)
-    fine = saved(met.join(texts, "id").select("id", "own", F.explode(surrounding_keys(edits)).alias("key")))
+    fine = stored(met.join(texts, "id").select("id", "own", F.explode(surrounding_keys(edits)).alias("key")), "surroundings")
     indexed = fine.where("own").select("key", F.col("id").alias("b"))
     pairs = (fine.join(indexed, "key").where("id != b")
              .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct())
@@ -265,9 +265,9 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 20) ->
     found = (sketched(source.select("doc_id", text_hash, F.posexplode(F.split("text", "\n")).alias("pos", "line")).where(~_blank(line)))
              .select(F.xxhash64(line).alias("id"), F.hash(line).alias("check"), F.struct("doc_id", "text_hash", "pos").alias("at"),
                      F.when(segmented, own).alias("own"), F.when(segmented, probed).alias("probed"), "sketch"))
-    # the keys follow from the line, so any copy's will do
-    lines = saved(found.groupBy("id", "check").agg(F.min("at").alias("at"), F.first("own").alias("own"), F.first("probed").alias("probed"),
-                                                 F.first("sketch").alias("sketch")))
+    # the keys follow from the line, so any copy's will do; Parquet packs them closer than a checkpoint
+    lines = stored(found.groupBy("id", "check").agg(F.min("at").alias("at"), F.first("own").alias("own"), F.first("probed").alias("probed"),
+                                                  F.first("sketch").alias("sketch")), "lines")
     similar = saved(_similar(lines, source, edits))
     kept = (lines.join(broadcast_if_small(similar), "id", "left_anti").groupBy("at.doc_id", "at.text_hash")
             .agg(F.collect_list("at.pos").alias("kept")).select(F.struct("doc_id", "text_hash").alias("k"), "kept"))

@@ -1,8 +1,11 @@
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from riskframe.llm.common import read_table, saved
 from riskframe.llm.line_dedup import drop_repeated_lines, is_long, sketch_keys, sketched, within_edits
 
 
@@ -101,3 +104,16 @@ def test_near_long_lines_of_a_corpus_meet(spark, sf001):
             .where(F.call_function("levenshtein", "line", "other_line", reach) >= 0))
     pairs, met = near.agg(F.count("*"), F.count_if(F.arrays_overlap("keys", "other_keys"))).first()
     assert pairs > 10 and met >= 0.9 * pairs
+
+
+def test_intermediate_tables_take_less_than_half_the_room_of_the_texts(spark, sf001):
+    docs = read_table(spark, sf001, "documents").select("doc_id", "text")
+    saved(docs.limit(1))  # so that the shared folder is there
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+
+    def stored_bytes():
+        return sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+
+    before = stored_bytes()
+    drop_repeated_lines(docs).count()
+    assert stored_bytes() - before < 0.45 * docs.agg(F.sum(F.octet_length("text"))).first()[0]
