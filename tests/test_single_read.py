@@ -1,10 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.plans import common, evaluation, weights
+from riskframe.plans import common, evaluation, stored_models, weights
 
 
-@pytest.mark.parametrize("query, column", [(evaluation.label_frequency, "record_id"), (weights.margin_check, "final_weight")])
+@pytest.mark.parametrize("query, column", [(evaluation.label_frequency, "record_id"), (weights.margin_check, "final_weight"),
+                                           (stored_models.term_shapes, "sex_code")])
 def test_current_records_are_derived_once(spark, sf0001, monkeypatch, query, column):
     current, seen = common.current, spark.sparkContext.accumulator(0)
 
@@ -14,5 +15,5 @@ def test_current_records_are_derived_once(spark, sf0001, monkeypatch, query, col
         return values
 
     monkeypatch.setattr(common, "current", lambda *a: current(*a).withColumn(column, counted.asNondeterministic()(column)))
-    assert query(spark, sf0001).count() > 0
+    assert query(spark, sf0001).collect()
     assert 0 < seen.value <= current(spark, sf0001).count()
