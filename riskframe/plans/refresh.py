@@ -27,6 +27,8 @@ from riskframe.sources.current import latest_versions
 from riskframe.sources.tables import RESPONSES_SCHEMA, read_table
 
 DELIVERY = StructType([StructField("delivery", StringType())])
+# What the extract and the estimates read of a record besides its analysis values.
+MERGED = ["record_id", "revision", "wave", "state_code", "stratum", "psu", "final_weight", "diabetes_code"]
 
 
 def _fs(spark: SparkSession, path: str):
@@ -80,16 +82,17 @@ def refresh(spark: SparkSession, root: str, state_dir: str, deliveries=None) ->
     new.unpersist()
     rows = spark.read.schema(StructType([*RESPONSES_SCHEMA, *DELIVERY])).parquet(store)
     taken = rows.join(F.broadcast(_taken(spark, ledger)), "delivery", "left_semi")
+    # Records are recoded before they are merged, so that discarded ones travel without answers.
+    stepped = taken.select(*MERGED, codes.exclusion_step().alias("excluded_at"), *codes.recoded_columns())
+    answers = [F.when(F.col("excluded_at").isNull(), F.col(c)).alias(c) for c in codes.ANALYSIS_COLUMNS]
     # the extract and the estimates read the merged records several times
-    current = saved(latest_versions(taken.drop("delivery")))
-    stepped = current.select("*", codes.exclusion_step().alias("excluded_at"))
+    current = saved(latest_versions(stepped.select(*MERGED, "excluded_at", *answers)))
     extract_dir = os.path.join(state_dir, "extract")
-    stepped.filter(F.col("excluded_at").isNull()).select(
-        "record_id", "wave", *[codes.recode(c) for c in codes.ANALYSIS_COLUMNS]) \
+    current.filter(F.col("excluded_at").isNull()).select("record_id", "wave", *codes.ANALYSIS_COLUMNS) \
         .write.mode("overwrite").parquet(os.path.join(extract_dir, "kept"))
-    stepped.filter(F.col("excluded_at").isNotNull()).select("record_id", "wave", "excluded_at") \
+    current.filter(F.col("excluded_at").isNotNull()).select("record_id", "wave", "excluded_at") \
         .write.mode("overwrite").parquet(os.path.join(extract_dir, "excluded"))
-    exclusion_cascade_from(stepped).write.mode("overwrite").parquet(os.path.join(extract_dir, "cascade"))
+    exclusion_cascade_from(current).write.mode("overwrite").parquet(os.path.join(extract_dir, "cascade"))
     estimates = state_prevalence_from(current, read_table(spark, root, "jurisdictions"))
     staging = os.path.join(state_dir, f"staging-{uuid.uuid4().hex}")
     estimates.write.parquet(staging)

@@ -51,6 +51,27 @@ def test_refresh_incremental_equals_one_run(spark, sf0001, scratch):
         assert a[k]["p"] == pytest.approx(b[k]["p"], rel=1e-12)
 
 
+def test_refresh_merges_only_what_its_tables_read(spark, sf0001, scratch, monkeypatch):
+    from riskframe.plans import extract, refresh
+    rows = spark.read.parquet(os.path.join(sf0001, "responses.parquet"))
+    one = spark.createDataFrame(rows.limit(1).collect(), rows.schema)
+    keyless = one.withColumn("record_id", F.lit(None).cast("bigint"))
+    root, state, want = (os.path.join(scratch, d) for d in ("tables", "state", "want"))
+    rows.unionByName(one).unionByName(keyless).unionByName(keyless).write.parquet(os.path.join(root, "responses.parquet"))
+    os.symlink(os.path.join(sf0001, "jurisdictions.parquet"), os.path.join(root, "jurisdictions.parquet"))
+    merged, saved = [], refresh.saved
+    monkeypatch.setattr(refresh, "saved", lambda df: merged.append(saved(df)) or merged[-1])
+    refresh.survey_refresh(spark, root, state_dir=state)
+    assert not {"interviewer_note", "batch_file", "interview_ts", "received_ts"} & set(merged[0].columns)
+    assert merged[0].where("excluded_at IS NOT NULL AND age_band IS NOT NULL").isEmpty()
+    extract.write_extract_outputs(spark, root, want)
+    for name in ("kept", "excluded", "cascade"):
+        a = spark.read.parquet(os.path.join(state, "extract", name))
+        b = spark.read.parquet(os.path.join(want, name)).select(a.columns)
+        assert a.dtypes == b.dtypes and a.count() > 0
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
 def test_a_group_emptied_by_a_correction_disappears(spark, sf0001, scratch):
     src, state = os.path.join(scratch, "arrivals"), os.path.join(scratch, "state")
     row = (spark.read.parquet(os.path.join(sf0001, "responses.parquet")).where("diabetes_code = 1 and final_weight > 0")
